@@ -46,9 +46,12 @@ def parse_balance(c: Column | str) -> Column:
     separators, currency signs, exponents and trailing signs give NULL.
     """
     t = F.trim(_col(c))
+    # Leading zeros carry no value; dropping them keeps long zero-padded text
+    # within the width of the intermediate decimal.
+    digits = F.regexp_replace(t, r"^([+-]?)0+(?=[0-9])", "$1")
     # Rounding to two decimals looks at the third decimal only, so cutting the
     # text after three decimals keeps the result exact without a wide cast.
-    cut = F.regexp_replace(t, r"([.][0-9]{3})[0-9]+$", "$1")
+    cut = F.regexp_replace(digits, r"([.][0-9]{3})[0-9]+$", "$1")
     value = F.round(cut.try_cast("decimal(38,3)"), 2)
     return F.when(t.rlike(BALANCE_PATTERN), value.try_cast(BALANCE_TYPE))
 

@@ -18,8 +18,8 @@ from widthwise.operators.layout import (DEFAULT_LAYOUT, Layout, collect_layouts,
                                         parse_layouts)
 from widthwise.operators.ordinal import with_ordinal
 from widthwise.session import new_work_dir
-from widthwise.sources import extract
-from widthwise.sources.tables import read_table
+from widthwise.sources import extract, jdbc
+from widthwise.sources.tables import ACCOUNTS, read_table
 
 # Tables a stored layout may target, in the order they are tried.
 TARGET_TABLES = ("accounts", "orders", "lineitem", "events")
@@ -261,3 +261,95 @@ def export_record_audit(spark: SparkSession, root: str) -> DataFrame:
     )
     return measured.filter((F.col("chars") != width) | (F.col("bytes") != width)
                            | F.col("line_break"))
+
+
+# --- load, then export --------------------------------------------------------
+
+def load_then_export(spark: SparkSession, root: str) -> DataFrame:
+    """The nightly refresh: load every batch, publish the table, export it as one file."""
+    from widthwise.plans.loads import loaded_store
+    table = loaded_store(spark, root).read()
+    return export_accounts(table, new_work_dir(spark, "refresh"))
+
+
+def extract_delta(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the refreshed extract that are new or changed against the previous one.
+
+    Both extracts are joined on the account key, one shuffle per side; ids
+    with equal records drop out.
+    """
+    old = export_job(spark, root).select("id", F.col("record").alias("old_record"))
+    new = load_then_export(spark, root)
+    joined = new.join(old, "id", "left")
+    change = F.when(F.col("old_record").isNull(), F.lit("new")).otherwise(F.lit("changed"))
+    return joined.filter(F.col("old_record").isNull() | (F.col("old_record") != F.col("record"))) \
+        .select("id", change.alias("change"), "record")
+
+
+# --- relational sources -----------------------------------------------------
+
+# Ranges a database read is split into.
+JDBC_SPLITS = 4
+
+
+def _connection(spark: SparkSession) -> jdbc.Connection:
+    """The connection named by the ``JDBC_*`` settings, else an in-JVM database.
+
+    The in-JVM database is visible only to tasks running in this JVM, so it
+    serves local sessions only.
+    """
+    import os
+    if "JDBC_URL" in os.environ:
+        return jdbc.Connection.from_env()
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set JDBC_URL to reach the source database")
+    return jdbc.embedded_connection(new_work_dir(spark, "db").rsplit("/", 1)[-1])
+
+
+def store_accounts(spark: SparkSession, accounts: DataFrame, conn: jdbc.Connection,
+                   table: str = "ACCOUNTS") -> None:
+    """Write accounts to a database table with the declared column types."""
+    jdbc.write_jdbc(ACCOUNTS.conform_types(accounts), conn, table,
+                    column_types=ACCOUNTS.jdbc_column_types())
+
+
+def _stored_accounts(spark: SparkSession, root: str) -> tuple[jdbc.Connection, DataFrame]:
+    accounts = read_table(spark, root, "accounts")
+    conn = _connection(spark)
+    store_accounts(spark, accounts, conn)
+    return conn, accounts
+
+
+def jdbc_table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The accounts table read back from the database in parallel key ranges."""
+    conn, accounts = _stored_accounts(spark, root)
+    split = jdbc.key_split(accounts, "id", JDBC_SPLITS)
+    return jdbc.read_jdbc(spark, conn, table="ACCOUNTS", split=split)
+
+
+# The database-side query: accounts with a negative balance.
+NEGATIVE_BALANCES = 'SELECT * FROM ACCOUNTS WHERE "balance" < 0'
+
+
+def jdbc_subquery_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with a negative balance, selected by the database."""
+    conn, _ = _stored_accounts(spark, root)
+    return jdbc.read_jdbc(spark, conn, query=NEGATIVE_BALANCES)
+
+
+def export_subquery_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts the database selects (negative balances), exported as one file."""
+    source = jdbc_subquery_scan(spark, root)
+    return export_accounts(source, new_work_dir(spark, "negative"))
+
+
+def jdbc_load_write(spark: SparkSession, root: str) -> DataFrame:
+    """The loaded account table, validated, written to the database and read back."""
+    from widthwise.plans.loads import constraint_violations, loaded_store
+    table = loaded_store(spark, root).read()
+    if not constraint_violations(table).isEmpty():
+        raise ValueError("the loaded table breaks its contract; nothing written")
+    conn = _connection(spark)
+    store_accounts(spark, table, conn, "ACCOUNTS_LOADED")
+    split = jdbc.key_split(table, "id", JDBC_SPLITS)
+    return jdbc.read_jdbc(spark, conn, table="ACCOUNTS_LOADED", split=split)
