@@ -292,18 +292,9 @@ def extract_delta(spark: SparkSession, root: str) -> DataFrame:
 JDBC_SPLITS = 4
 
 
-def _connection(spark: SparkSession) -> jdbc.Connection:
-    """The connection named by the ``JDBC_*`` settings, else an in-JVM database.
-
-    The in-JVM database is visible only to tasks running in this JVM, so it
-    serves local sessions only.
-    """
-    import os
-    if "JDBC_URL" in os.environ:
-        return jdbc.Connection.from_env()
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set JDBC_URL to reach the source database")
-    return jdbc.embedded_connection(new_work_dir(spark, "db").rsplit("/", 1)[-1])
+def _connection() -> jdbc.Connection:
+    """The source database named by the ``JDBC_*`` settings of the process."""
+    return jdbc.Connection.from_env()
 
 
 def store_accounts(spark: SparkSession, accounts: DataFrame, conn: jdbc.Connection,
@@ -315,7 +306,7 @@ def store_accounts(spark: SparkSession, accounts: DataFrame, conn: jdbc.Connecti
 
 def _stored_accounts(spark: SparkSession, root: str) -> tuple[jdbc.Connection, DataFrame]:
     accounts = read_table(spark, root, "accounts")
-    conn = _connection(spark)
+    conn = _connection()
     store_accounts(spark, accounts, conn)
     return conn, accounts
 
@@ -349,7 +340,7 @@ def jdbc_load_write(spark: SparkSession, root: str) -> DataFrame:
     table = loaded_store(spark, root).read()
     if not constraint_violations(table).isEmpty():
         raise ValueError("the loaded table breaks its contract; nothing written")
-    conn = _connection(spark)
+    conn = _connection()
     store_accounts(spark, table, conn, "ACCOUNTS_LOADED")
     split = jdbc.key_split(table, "id", JDBC_SPLITS)
     return jdbc.read_jdbc(spark, conn, table="ACCOUNTS_LOADED", split=split)

@@ -138,7 +138,8 @@ def load_rejections(spark: SparkSession, root: str) -> DataFrame:
     """
     store = loaded_store(spark, root)
     rejected = store.reports().filter(F.col("status") != ACCEPTED).select(
-        "batch_id", "received_at", "bad_rows", "key_conflicts")
+        "batch_id", F.col("received_at").cast("timestamp").alias("received_at"),
+        "bad_rows", "key_conflicts")
     path = f"{store.root}/rejections"
     rejected.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

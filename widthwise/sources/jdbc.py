@@ -58,12 +58,6 @@ class Split:
     partitions: int
 
 
-def embedded_connection(name: str) -> Connection:
-    """An in-memory Derby database inside this JVM (local sessions only)."""
-    return Connection(f"jdbc:derby:memory:{name};create=true",
-                      "org.apache.derby.jdbc.EmbeddedDriver")
-
-
 def read_jdbc(spark: SparkSession, conn: Connection, *, table: str | None = None,
               query: str | None = None, split: Split | None = None,
               fetch_size: int | None = None) -> DataFrame:

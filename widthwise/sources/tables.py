@@ -88,8 +88,13 @@ def create_table_if_absent(spark: SparkSession, spec: TableSpec, name: str,
 
 
 def insert_into(df: DataFrame, spec: TableSpec, name: str) -> None:
-    """Append rows to a created table by column name."""
-    spec.conform_types(df).writeTo(name).append()
+    """Append rows to a created table, columns matched by name.
+
+    The rows are first put in the declared column order and types, so the
+    positional insert lines up; the table's ``VARCHAR`` limits reject
+    longer text during the write.
+    """
+    spec.conform_types(df).write.insertInto(name)
 
 
 def table_columns(tables: Mapping[str, DataFrame]) -> dict[str, Sequence[str]]:
