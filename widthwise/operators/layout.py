@@ -114,17 +114,12 @@ DEFAULT_LAYOUT = Layout((
 ), name="default", target="accounts")
 
 
-def _entry_schema() -> str:
-    return "struct<name:string,length:string,type:string>"
-
-
-def _entry_width(fields: Column, number: Column) -> Column:
+def _entry_width(length_number: Column, length_text: Column) -> Column:
     """Width of one parsed entry, or NULL when the length is unusable."""
-    from_number = F.when(~F.isnan(number) & (F.abs(number) < 2.0e9),
-                         number.try_cast("int"))
-    text = fields["length"]
-    from_text = F.when(text.rlike(LENGTH_TEXT_PATTERN), text.try_cast("int"))
-    return F.when(number.isNotNull(), from_number).otherwise(from_text)
+    from_number = F.when(~F.isnan(length_number) & (F.abs(length_number) < 2.0e9),
+                         length_number.try_cast("int"))
+    from_text = F.when(length_text.rlike(LENGTH_TEXT_PATTERN), length_text.try_cast("int"))
+    return F.when(length_number.isNotNull(), from_number).otherwise(from_text)
 
 
 def parse_layouts(layouts: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -135,49 +130,73 @@ def parse_layouts(layouts: DataFrame, tables: Mapping[str, Sequence[str]]) -> Da
     tried. The result has one row per layout: ``layout_name``, ``valid``,
     ``target``, ``fields`` (entry count), ``width`` (sum of lengths with
     negative ones as 0) and ``entries``, an array of
-    ``struct<name, width, type, zero_pad>``; all but the name and ``valid``
-    are NULL for an invalid layout. Runs entirely as column expressions.
+    ``struct<position, name, width, type, zero_pad>`` in layout order; all but
+    the name and ``valid`` are NULL for an invalid layout.
+
+    Each layout is exploded into one row per entry (one row with no entry for
+    an empty or unparsable spec), every entry is parsed once with flat
+    expressions that also test its name against each table's column list,
+    and one aggregation per layout folds the entries back. The plan is a
+    single shuffle whatever the number of layouts or tables, and stays small
+    to compile.
     """
-    arr = F.from_json(F.col("spec"), "array<string>", {"allowSingleQuotes": "false"})
-
-    def parse_entry(e: Column) -> Column:
-        fields = F.from_json(e, _entry_schema(), {"allowSingleQuotes": "false"})
-        number = F.from_json(e, "struct<length:double>")["length"]
-        keys = F.json_object_keys(e)
-        complete = (F.array_contains(keys, "name") & F.array_contains(keys, "length")
-                    & F.array_contains(keys, "type"))
-        return F.struct(
-            fields["name"].alias("name"),
-            _entry_width(fields, number).alias("width"),
-            fields["type"].alias("type"),
-            F.coalesce(complete, F.lit(False)).alias("complete"),
-        )
-
-    parsed = layouts.select("layout_name", F.transform(arr, parse_entry).alias("e"))
-    well_formed = F.col("e").isNotNull() & F.forall(
-        "e", lambda x: x["complete"] & x["name"].isNotNull() & x["width"].isNotNull())
+    no_quotes = {"allowSingleQuotes": "false"}
+    specs = layouts.select(
+        "layout_name", F.from_json("spec", "array<string>", no_quotes).alias("arr"))
+    raw = specs.select("layout_name", "arr",
+                       F.posexplode_outer("arr").alias("pos", "entry"))
+    parsed = raw.select(
+        "layout_name", F.col("arr").isNull().alias("unparsed"),
+        (F.col("pos") + 1).cast("int").alias("position"),
+        F.from_json("entry", "struct<name:string,length:string,type:string>",
+                    no_quotes).alias("f"),
+        F.from_json("entry", "struct<length:double>").getField("length").alias("num"),
+        F.json_object_keys("entry").alias("keys"))
+    complete = F.coalesce(F.array_contains("keys", "name") & F.array_contains("keys", "length")
+                          & F.array_contains("keys", "type"), F.lit(False))
+    name = F.col("f.name")
+    width = _entry_width(F.col("num"), F.col("f.length"))
+    table_names = list(tables)
+    # Per table, whether this entry's name is one of its columns (case ignored).
+    in_table = [
+        F.coalesce(F.lower(name).isin(sorted({c.lower() for c in tables[t]})), F.lit(False))
+        for t in table_names
+    ]
+    entries = parsed.select(
+        "layout_name", "unparsed", "position", name.alias("name"), width.alias("width"),
+        F.col("f.type").alias("type"),
+        (F.col("position").isNull() | (complete & name.isNotNull() & width.isNotNull()))
+        .alias("ok"),
+        *[F.col("position").isNull() | c for c in in_table])
+    fits = [f"fits_{i}" for i in range(len(table_names))]
+    entries = entries.toDF("layout_name", "unparsed", "position", "name", "width", "type",
+                           "ok", *fits)
+
+    entry = F.struct(
+        "position", "name", "width", "type",
+        F.coalesce(F.col("type") == F.lit(ZERO_PAD_TYPE), F.lit(False)).alias("zero_pad"))
+    folded = entries.groupBy("layout_name").agg(
+        F.bool_or("unparsed").alias("unparsed"),
+        F.count("position").cast("int").alias("n"),
+        F.bool_and("ok").alias("ok"),
+        F.coalesce(F.sum(F.greatest("width", F.lit(0))), F.lit(0)).cast("int").alias("sum_width"),
+        F.sort_array(F.collect_list(F.when(F.col("position").isNotNull(), entry)))
+        .alias("entries"),
+        *[F.bool_and(f).alias(f) for f in fits])
 
     target = F.lit(None).cast("string")
-    for table in reversed(list(tables)):
-        columns = F.array(*[F.lit(c.lower()) for c in tables[table]])
-        fits = F.forall("e", lambda x: F.array_contains(columns, F.lower(x["name"])))
-        target = F.when(fits, F.lit(table)).otherwise(target)
-
-    checked = parsed.select(
-        "layout_name", "e",
-        F.when(well_formed, target).alias("target"))
+    for i in reversed(range(len(table_names))):
+        target = F.when(F.col(fits[i]), F.lit(table_names[i])).otherwise(target)
+    target = F.when(~F.col("unparsed") & F.col("ok"), target)
+    checked = folded.select("layout_name", "n", "sum_width", "entries", target.alias("target"))
     valid = F.col("target").isNotNull()
-    entries = F.transform("e", lambda x: F.struct(
-        x["name"].alias("name"), x["width"].alias("width"), x["type"].alias("type"),
-        F.coalesce(x["type"] == F.lit(ZERO_PAD_TYPE), F.lit(False)).alias("zero_pad")))
-    widths = F.aggregate("e", F.lit(0), lambda acc, x: acc + F.greatest(x["width"], F.lit(0)))
     return checked.select(
         "layout_name",
         valid.alias("valid"),
         "target",
-        F.when(valid, F.size("e")).alias("fields"),
-        F.when(valid, widths).alias("width"),
-        F.when(valid, entries).alias("entries"),
+        F.when(valid, F.col("n")).alias("fields"),
+        F.when(valid, F.col("sum_width")).alias("width"),
+        F.when(valid, F.col("entries")).alias("entries"),
     )
 
 

@@ -9,7 +9,7 @@ rename, so the previous extract survives a failed write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from widthwise.functions.text import space_pad, to_text, zero_pad
@@ -182,25 +182,25 @@ def layout_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def layout_fields(spark: SparkSession, root: str) -> DataFrame:
-    """The record map of every valid layout: each field's position and span."""
+    """The record map of every valid layout: each field's position and span.
+
+    Start positions are a running sum of the earlier widths within a layout;
+    layouts are small configuration, so one window over them is cheap.
+    """
     valid = validated_layouts(spark, root).filter("valid")
-    fields = valid.select("layout_name", F.posexplode("entries").alias("i", "f"))
-    width = F.greatest(F.col("f.width"), F.lit(0))
-    # Start positions are a running sum within one layout's own array, so they
-    # are computed on the array itself rather than with a window.
-    starts = valid.select("layout_name", F.transform(
-        "entries",
-        lambda x, i: F.aggregate(F.slice("entries", 1, i), F.lit(0),
-                                 lambda acc, y: acc + F.greatest(y["width"], F.lit(0))) + 1,
-    ).alias("starts"))
-    return fields.join(starts, "layout_name").select(
+    fields = valid.select("layout_name", F.inline("entries"))
+    width = F.greatest(F.col("width"), F.lit(0))
+    earlier = Window.partitionBy("layout_name").orderBy("position").rowsBetween(
+        Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(width).over(earlier), F.lit(0)) + 1
+    return fields.select(
         "layout_name",
-        (F.col("i") + 1).cast("int").alias("position"),
-        F.col("f.name").alias("column"),
+        F.col("position").cast("int").alias("position"),
+        F.col("name").alias("column"),
         width.cast("int").alias("width"),
-        F.col("f.zero_pad").alias("zero_pad"),
-        F.element_at("starts", F.col("i") + 1).cast("int").alias("start_pos"),
-        (F.element_at("starts", F.col("i") + 1) + width - 1).cast("int").alias("end_pos"),
+        "zero_pad",
+        start.cast("int").alias("start_pos"),
+        (start + width - 1).cast("int").alias("end_pos"),
     )
 
 
