@@ -2,8 +2,8 @@
 
 ``TableSpec`` declares a keyed table: column types, the key, required columns,
 text length limits and defaults. Spark accepts ``NOT NULL`` on Parquet tables
-without enforcing it and has no primary keys, so the checks in
-``widthwise.operators.constraints`` enforce the contract as DataFrame code.
+without enforcing it and has no primary keys, so ``widthwise.operators.conform``
+and ``widthwise.operators.upsert`` enforce the contract as DataFrame code.
 """
 
 from __future__ import annotations
