@@ -92,8 +92,9 @@ def apply_batches(current: DataFrame, lines: DataFrame, batches: DataFrame,
     ``current`` has ``id, name, state, balance`` with unique keys. ``lines``
     are the conformed, distinct lines of these batches (``batch_id, seq, id,
     name, state, balance, bad``). ``batches`` has ``batch_id, received_at,
-    load_mode, apply_order``. ``checkpoint`` cuts the lineage of the small
-    per-batch decision tables between rounds.
+    load_mode, apply_order``. ``checkpoint`` cuts lineage: after the
+    lines and key pairs, which every later step reads, and between rounds of
+    the small per-batch decision tables.
 
     The report has one row per batch: ``batch_id``, ``received_at``,
     ``apply_order``, ``load_mode``, ``status``, ``rows`` (distinct lines),
@@ -102,7 +103,10 @@ def apply_batches(current: DataFrame, lines: DataFrame, batches: DataFrame,
     ``updated`` (distinct keys of an accepted batch new to, or already in, the
     table before it).
     """
-    lines = lines.select("batch_id", "seq", *TABLE_COLUMNS, "bad")
+    # The conformed lines and the (batch, key) pairs feed every later step;
+    # cutting lineage after each keeps the scan, conforming and de-duplication
+    # of the raw rows to a single pass.
+    lines = checkpoint(lines.select("batch_id", "seq", *TABLE_COLUMNS, "bad"))
     order = batches.select("batch_id", "received_at", "load_mode", "apply_order")
 
     stats = lines.groupBy("batch_id").agg(
@@ -113,9 +117,10 @@ def apply_batches(current: DataFrame, lines: DataFrame, batches: DataFrame,
     repeats = keyed.groupBy("batch_id").agg(
         _count_if(F.col("n") > 1).alias("repeated_keys"))
     known = current.select("id").withColumn("in_start", F.lit(True))
-    pairs = (keyed.join(order.select("batch_id", "apply_order", "load_mode"), "batch_id")
-             .join(known, "id", "left")
-             .withColumn("in_start", F.coalesce("in_start", F.lit(False))))
+    pairs = checkpoint(
+        keyed.join(order.select("batch_id", "apply_order", "load_mode"), "batch_id")
+        .join(known, "id", "left")
+        .withColumn("in_start", F.coalesce("in_start", F.lit(False))))
 
     summary = checkpoint(
         order.join(stats, "batch_id", "left").join(repeats, "batch_id", "left").select(
