@@ -40,16 +40,19 @@ def apply_micro_batch(spark: SparkSession, store: VersionedTable, load_batches:
 
 def start_load_stream(spark: SparkSession, source: str, schema, store_root: str,
                       accounts: DataFrame, load_batches: DataFrame, checkpoint: str, *,
-                      files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                      files_per_trigger: int | None = None,
+                      available_now: bool = True) -> StreamingQuery:
     """Start a stream that applies batch files from ``source`` to the table at ``store_root``.
 
     ``checkpoint`` keeps the stream's progress; a restarted stream with the
-    same checkpoint continues after the last committed micro-batch.
+    same checkpoint continues after the last committed micro-batch. By
+    default a micro-batch takes every file that has arrived; with
+    ``files_per_trigger`` it takes at most that many, oldest first, and files
+    must then arrive in batch order so that batches apply in that order.
     """
     store = VersionedTable(spark, store_root)
     create_if_absent(store, accounts)
-    stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
+    stream = _file_stream(spark, source, schema, files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, epoch: apply_micro_batch(spark, store, load_batches, df, epoch))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -57,7 +60,8 @@ def start_load_stream(spark: SparkSession, source: str, schema, store_root: str,
 
 
 def start_quarantine_stream(spark: SparkSession, source: str, schema, load_batches: DataFrame,
-                            table: str, checkpoint: str, *, files_per_trigger: int = 1,
+                            table: str, checkpoint: str, *,
+                            files_per_trigger: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Start a stream that appends failing batch lines to the quarantine table at ``table``.
 
@@ -65,8 +69,7 @@ def start_quarantine_stream(spark: SparkSession, source: str, schema, load_batch
     checkpoint, so a copy arriving in a later micro-batch adds nothing. The
     file sink commits each micro-batch exactly once.
     """
-    stream = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
+    stream = _file_stream(spark, source, schema, files_per_trigger)
     unique = stream.dropDuplicates(["batch_id", "seq"])
     joined = unique.join(conform.column_lists(load_batches).select("batch_id", "has_balance"),
                          "batch_id")
@@ -81,5 +84,13 @@ def start_quarantine_stream(spark: SparkSession, source: str, schema, load_batch
     return writer.start()
 
 
+def _file_stream(spark: SparkSession, source: str, schema,
+                 files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
+
+
 def has_output(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, path)
