@@ -219,3 +219,18 @@ def decode_pieces(ids: Column | str, model_path: str) -> Column:
         return codec(model).decode_batch(lists)
 
     return decoded(ids)
+
+
+def round_trip_pieces(text: Column | str, model_path: str) -> Column:
+    """The ids of a text column and the text decoded from them: struct<ids, text>.
+
+    Gives what ``encode_pieces`` and ``decode_pieces`` give, but encodes only once.
+    """
+    model = Path(model_path).read_bytes()
+
+    @F.arrow_udf("struct<ids:array<int>,text:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = codec(model).encode_batch(texts)
+        return pa.StructArray.from_arrays([ids, codec(model).decode_batch(ids)], ["ids", "text"])
+
+    return both(text)

@@ -14,7 +14,7 @@ from widthwise.llm.cross_polytope import nearest_vectors
 from widthwise.llm.length_histogram import length_histogram, token_count
 from widthwise.llm.line_rules import judge_documents
 from widthwise.llm.mixing import count_words, mix_sources
-from widthwise.llm.pieces import decode_pieces, encode_pieces
+from widthwise.llm.pieces import round_trip_pieces
 from widthwise.llm.repeated_lines import remove_repeated_units
 from widthwise.llm.secrets import BASE_KINDS, find_secrets
 from widthwise.llm.simhash import near_duplicate_groups
@@ -43,10 +43,10 @@ def token_ranks() -> str:
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document into pieces and decode it again; digests stand for ids and text."""
-    docs = _table(spark, folder, "documents").select("doc_id", encode_pieces("text", piece_model()).alias("ids"))
-    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                       F.sha2(decode_pieces("ids", piece_model()), 256).alias("decoded_sha256"))
+    docs = _table(spark, folder, "documents").select("doc_id", round_trip_pieces("text", piece_model()).alias("pieces"))
+    return docs.select("doc_id", F.size("pieces.ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("pieces.text", 256).alias("decoded_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
