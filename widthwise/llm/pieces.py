@@ -34,8 +34,8 @@ SPACE = "▁"  # how pieces write a space
 # runs of letters, and of anything else, each with the spaces before it
 LETTER_RUNS = rf"{SPACE}*[^\W\d_]+|{SPACE}*(?:[^{SPACE}\w]|[\d_])+|{SPACE}+"
 SPACED_RUNS = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
-REMEMBERED_PARTS = 500_000
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PARTS = 300_000
+REMEMBERED_PAIRS = 300_000
 
 
 class PieceCodec:
@@ -82,7 +82,7 @@ class PieceCodec:
                                  pa.large_binary())
         self.opens_with_space = np.array([p[:1] == SPACE for p in self.texts])
         self._part_ids: dict[str, bytes] = {}
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as packed 32-bit integers."""
@@ -122,7 +122,7 @@ class PieceCodec:
         while True:
             end = pos + lengths[piece]
             fit = not failed[end >> 3] >> (end & 7) & 1
-            if fit and (fit := fits.get((last, piece))) is None:
+            if fit and (fit := fits.get(last << 20 | piece)) is None:
                 fit = self._fit(last, piece)
             if fit:
                 path.append(piece)
@@ -142,7 +142,7 @@ class PieceCodec:
         want = [self.texts[i] for i in (left, right) if i >= 0]
         if len(self._fits) >= REMEMBERED_PAIRS:
             self._fits.clear()
-        fits = self._fits[left, right] = self._merge("".join(want)) == want
+        fits = self._fits[left << 20 | right] = self._merge("".join(want)) == want
         return fits
 
     def _merge(self, text: str) -> list[str]:
@@ -158,11 +158,11 @@ class PieceCodec:
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """One list of ids for each text; a missing text has none."""
-        packed = [self.encode(t) if t else b"" for t in texts.to_pylist()]
-        offsets = np.zeros(len(packed) + 1, np.int32)
-        np.cumsum([len(p) // 4 for p in packed], out=offsets[1:])
-        return pa.ListArray.from_arrays(pa.array(offsets),
-                                        pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        packed, ends = bytearray(), [0]
+        for text in texts:  # one at a time, as a batch can hold many long texts
+            packed += self.encode(text.as_py() or "")
+            ends.append(len(packed) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(packed, np.int32)))
 
     def decode_batch(self, ids: pa.Array) -> pa.Array:
         """One text for each list of ids; a missing list gives an empty text."""
