@@ -54,7 +54,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    model = train(docs.join(labels, "doc_id"))
+    model = train(docs, labels)
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity("text", model).alias("toxicity"))
             .select("doc_id", "held_out", "toxicity.score",
                     (F.col("toxicity.score") >= TOXIC_FROM).cast("int").alias("predicted"), "toxicity.sentences"))

@@ -81,6 +81,8 @@ def _telling_features(bags: list[list[np.ndarray]], toxic: np.ndarray) -> tuple[
 
 def _fit(bags: list[list[np.ndarray]], toxic: np.ndarray, rounds: int, rate: float, seed: int) -> SentenceModel:
     """Fit by AdaGrad on the noisy-or likelihood. bags: for each document the features of each sentence."""
+    if not toxic.any():
+        return SentenceModel(-30.0, np.zeros(SLOTS, np.float32))
     telling, ratio = _telling_features(bags, toxic)
     weights, bias = np.where(telling, 0.75 * ratio, 0.0), -5.0
     squares, bias_squares = np.full(SLOTS, 0.1), 0.1
@@ -106,22 +108,27 @@ def _fit(bags: list[list[np.ndarray]], toxic: np.ndarray, rounds: int, rate: flo
     return SentenceModel(float(bias), weights.astype(np.float32))
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_documents: int = 8000,
-          rounds: int = 12, rate: float = 0.2, seed: int = 0) -> SentenceModel:
-    """Learn sentence weights from documents with a 0/1 label.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "toxic", max_documents: int = 5000, rounds: int = 12, rate: float = 0.2,
+          seed: int = 0) -> SentenceModel:
+    """Learn sentence weights from documents and their 0/1 labels, joined by id.
 
-    At most ``max_documents`` are used, chosen by a seeded hash of their text;
-    they are fitted in the driver as lists of hashed words. Rows without a label
-    or text teach nothing. Without any rows, every sentence is held to be clean.
+    At most ``max_documents`` labels are used, chosen by a seeded hash of their
+    ids; the documents are fitted in the driver as lists of hashed words. Rows
+    without a label or text teach nothing. Without any toxic document,
+    every sentence is held to be clean.
     """
     @F.arrow_udf("array<array<int>>")
     def bags(texts: pa.Array) -> pa.Array:
         return pa.array([[sorted({f for w in set(WORD.findall(text[a:b].lower())) for f in _features(w)})
                           for a, b in _sentences(text)] for text in texts.to_pylist()], pa.list_(pa.list_(pa.int32())))
 
-    sample = (labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-              .orderBy(F.xxhash64(F.lit(seed), text_col), text_col, label_col).limit(max_documents))
-    rows = sample.select(bags(text_col).alias("bags"), (F.col(label_col) > 0).alias("label")).toArrow()
+    chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
+              .select(F.col(id_col).alias("id"), (F.col(label_col) > 0).alias("label"))
+              .orderBy(F.xxhash64(F.lit(seed), "id"), "id", "label").limit(max_documents))
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("text_id"), F.col(text_col).alias("text"))
+    sample = texts.join(F.broadcast(chosen), F.col("text_id") == F.col("id"))
+    rows = sample.orderBy("id", "text", "label").select(bags("text").alias("bags"), "label").toArrow()
     documents = [[np.asarray(s.values) for s in doc] if len(doc) else [] for doc in
                  (row.values for row in rows.column("bags").combine_chunks())] if rows.num_rows else []
     return _fit(documents, rows.column("label").to_numpy().astype(bool), rounds, rate, seed)
