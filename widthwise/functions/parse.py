@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A key is an optional sign followed by ASCII digits only.
-KEY_PATTERN = r"^[+-]?[0-9]+$"
+KEY_PATTERN = r"^[+-]?[0-9]+\z"
 # A balance is an optional sign, digits with at most one point, and at least one digit.
-BALANCE_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+BALANCE_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # Largest magnitude a DECIMAL(12,2) balance may hold is below 10^10.
 BALANCE_TYPE = "decimal(12,2)"
 
@@ -24,7 +24,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_blanks(c: Column | str) -> Column:
     """Remove surrounding spaces and tabs."""
-    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+\z", "")
 
 
 def parse_key(c: Column | str) -> Column:
@@ -51,7 +51,7 @@ def parse_balance(c: Column | str) -> Column:
     digits = F.regexp_replace(t, r"^([+-]?)0+(?=[0-9])", "$1")
     # Rounding to two decimals looks at the third decimal only, so cutting the
     # text after three decimals keeps the result exact without a wide cast.
-    cut = F.regexp_replace(digits, r"([.][0-9]{3})[0-9]+$", "$1")
+    cut = F.regexp_replace(digits, r"([.][0-9]{3})[0-9]+\z", "$1")
     value = F.round(cut.try_cast("decimal(38,3)"), 2)
     return F.when(t.rlike(BALANCE_PATTERN), value.try_cast(BALANCE_TYPE))
 

@@ -25,13 +25,16 @@ NAME_MAX = 30
 STATE_MAX = 2
 
 
+RAW_COLUMNS = ("batch_id", "seq", "id_text", "name", "state", "balance_text")
+
+
 def distinct_lines(batch_rows: DataFrame) -> DataFrame:
-    """One row per ``(batch_id, seq)``: a redelivered line counts once.
+    """The text of each line once: a redelivered line counts once.
 
-    Copies are equal in every column, so keeping any one is exact. Spark
-    removes them with a partial aggregation before the shuffle.
+    Copies are equal in every column, so comparing whole rows is exact and
+    needs no sort. Spark removes most copies before the shuffle.
     """
-    return batch_rows.dropDuplicates(["batch_id", "seq"])
+    return batch_rows.select(*RAW_COLUMNS).distinct()
 
 
 def column_lists(load_batches: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def column_lists(load_batches: DataFrame) -> DataFrame:
     required = F.forall(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]),
                         lambda x: F.array_contains(cols, x))
     return load_batches.select(
-        "batch_id",
+        "batch_id", "received_at", "load_mode",
         cols.alias("columns"),
         F.array_contains(cols, "BALANCE").alias("has_balance"),
         (all_known & no_repeat & required).alias("valid"),
@@ -100,10 +103,8 @@ def conformed_lines(batch_rows: DataFrame, load_batches: DataFrame) -> DataFrame
     text under ``raw_*``, the typed ``id``, ``name``, ``state``, ``balance``
     and ``bad``.
     """
-    batches = column_lists(load_batches).join(
-        load_batches.select("batch_id", "received_at", "load_mode"), "batch_id")
-    lines = distinct_lines(batch_rows).select("batch_id", "seq", "id_text", "name",
-                                              "state", "balance_text")
+    batches = column_lists(load_batches)
+    lines = distinct_lines(batch_rows)
     joined = lines.join(batches.select("batch_id", "received_at", "load_mode", "has_balance"),
                         "batch_id")
     out = conform_columns(joined)
@@ -120,19 +121,21 @@ def type_conform(batch_rows: DataFrame, load_batches: DataFrame) -> DataFrame:
 
 def quarantine(batch_rows: DataFrame, load_batches: DataFrame) -> DataFrame:
     """Distinct batch lines that fail a rule, with their text as received."""
-    return conformed_lines(batch_rows, load_batches).filter(F.size("bad") > 0).select(
+    lines = batch_rows.select(*RAW_COLUMNS).join(
+        column_lists(load_batches).select("batch_id", "has_balance"), "batch_id")
+    # Failing lines are few, so they are picked before copies are removed.
+    return conform_columns(lines).filter(F.size("bad") > 0).select(
         "batch_id", "seq",
         F.col("raw_id_text").alias("id_text"),
         F.col("raw_name").alias("name"),
         F.col("raw_state").alias("state"),
         F.col("raw_balance_text").alias("balance_text"),
-        "bad")
+        "bad").distinct()
 
 
 def column_defaults(batch_rows: DataFrame, load_batches: DataFrame) -> DataFrame:
     """Whether each line's batch lists BALANCE, and the balance it loads."""
-    lines = distinct_lines(batch_rows).select("batch_id", "seq", "id_text", "name",
-                                              "state", "balance_text")
+    lines = distinct_lines(batch_rows)
     joined = lines.join(column_lists(load_batches).select("batch_id", "has_balance"),
                         "batch_id")
     return conform_columns(joined).select(
@@ -146,9 +149,8 @@ def null_violations(batch_rows: DataFrame) -> DataFrame:
     """
     nulls = _bad_list([("id", F.col("id_text").isNull()), ("name", F.col("name").isNull()),
                        ("state", F.col("state").isNull())])
-    return (distinct_lines(batch_rows)
-            .select("batch_id", "seq", nulls.alias("null_columns"))
-            .filter(F.size("null_columns") > 0))
+    return (batch_rows.select("batch_id", "seq", nulls.alias("null_columns"))
+            .filter(F.size("null_columns") > 0).distinct())
 
 
 def key_violations(batch_rows: DataFrame, load_batches: DataFrame) -> DataFrame:

@@ -19,12 +19,19 @@ from widthwise.operators.layout import Layout
 
 
 def resolve_column(df: DataFrame, name: str) -> str:
-    """The DataFrame column a layout name refers to, matched ignoring case."""
-    by_lower = {c.lower(): c for c in df.columns}
-    found = by_lower.get(name.lower())
-    if found is None:
-        raise ValueError(f"layout column {name!r} is not among {df.columns}")
-    return found
+    """The DataFrame column a layout name refers to, matched ignoring case.
+
+    A name with points that is no column itself names a field of a struct
+    column. The result is quoted for use in expressions.
+    """
+    fields, path = df.schema.fields, []
+    for part in [name] if name.lower() in map(str.lower, df.columns) else name.split("."):
+        found = next((f for f in fields if f.name.lower() == part.lower()), None)
+        if found is None:
+            raise ValueError(f"layout column {name!r} is not among {df.columns}")
+        path.append(f"`{found.name.replace('`', '``')}`")
+        fields = found.dataType.fields if isinstance(found.dataType, StructType) else []
+    return ".".join(path)
 
 
 def field_columns(df: DataFrame, layout: Layout) -> list[Column]:

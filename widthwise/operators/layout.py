@@ -20,12 +20,8 @@ from pyspark.sql import functions as F
 
 from widthwise.functions.text import ZERO_PAD_TYPE
 
-# Stored layouts are configuration; more than this many valid layouts is refused
-# rather than collected to the driver.
-MAX_LAYOUTS = 10_000
-
 # Text of a length given as a JSON string: an optional sign and digits.
-LENGTH_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+LENGTH_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 @dataclass(frozen=True)
@@ -204,8 +200,8 @@ def collect_layouts(validated: DataFrame, target: str | None = None,
                     names: Sequence[str] | None = None) -> list[Layout]:
     """Bring valid layouts to the driver as ``Layout`` values, ordered by name.
 
-    Layouts are configuration, so they are small; the count is checked
-    against ``MAX_LAYOUTS`` before anything is collected.
+    Layouts are configuration written by people, a few short rows that don't
+    grow with the tables they export.
     """
     rows = validated.filter(F.col("valid"))
     if target is not None:
@@ -213,9 +209,7 @@ def collect_layouts(validated: DataFrame, target: str | None = None,
     if names is not None:
         rows = rows.filter(F.col("layout_name").isin(list(names)))
     picked = (rows.select("layout_name", "target", "entries")
-              .orderBy("layout_name").limit(MAX_LAYOUTS + 1).collect())
-    if len(picked) > MAX_LAYOUTS:
-        raise ValueError(f"more than {MAX_LAYOUTS} layouts selected")
+              .orderBy("layout_name").collect())
     return [
         Layout(tuple(Field(e["name"], e["width"], e["type"]) for e in r["entries"]),
                name=r["layout_name"], target=r["target"])

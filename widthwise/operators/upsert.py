@@ -15,11 +15,11 @@ decided with joins and per-key aggregates instead of one Spark job per batch:
    and rejected when an earlier accepted one does. The earliest undecided
    batch is always decided, and in practice one round decides them all.
 
-The new table keeps, per key, the last row in (batch order, line order) among
-the starting table and the accepted batches. That is a per-key ``max`` over a
-struct, which Spark aggregates partially before the shuffle, so a key that
-carries a large share of all rows is combined map-side rather than in one
-task.
+The new table keeps, per key, the last row in (batch order, line order) of the
+accepted batches, or else the starting table's. The last row is a per-key
+``max`` over a struct, which Spark aggregates partially before the shuffle, so
+a key that carries a large share of all rows is combined map-side rather than
+in one task.
 """
 
 from __future__ import annotations
@@ -65,13 +65,18 @@ def _decide_inserts(pairs: DataFrame, candidates: DataFrame, checkpoint) -> Data
 
     ``pairs`` is ``(batch_id, apply_order, id)`` for the candidate batches,
     ``candidates`` is ``(batch_id, apply_order)``. Returns
-    ``(batch_id, status)`` for every candidate.
+    ``(batch_id, status)`` for every candidate. A batch without keys conflicts
+    with none and is accepted.
     """
+    undecided = None
     status = candidates.select("batch_id", F.lit(None).cast("string").alias("status"))
     while True:
         status = checkpoint(status)
-        if status.filter(F.col("status").isNull()).isEmpty():
+        before, undecided = undecided, status.filter(F.col("status").isNull()).count()
+        if undecided == 0:
             return status
+        if undecided == before:
+            raise RuntimeError(f"{undecided} insert batches can't be decided")
         tagged = pairs.join(status, "batch_id")
         per_key = tagged.groupBy("id").agg(
             F.min(F.when(F.col("status") == ACCEPTED, F.col("apply_order"))).alias("first_acc"),
@@ -80,7 +85,8 @@ def _decide_inserts(pairs: DataFrame, candidates: DataFrame, checkpoint) -> Data
         decided = open_pairs.groupBy("batch_id").agg(
             F.max(F.col("first_acc") < F.col("apply_order")).alias("blocked"),
             F.max(F.col("first_open") < F.col("apply_order")).alias("waiting"))
-        new = F.when(F.col("blocked"), F.lit(REJECTED)).when(~F.col("waiting"), F.lit(ACCEPTED))
+        new = F.when(F.col("blocked"), F.lit(REJECTED)).when(
+            ~F.coalesce("waiting", F.lit(False)), F.lit(ACCEPTED))
         status = status.join(decided, "batch_id", "left").select(
             "batch_id", F.coalesce(F.col("status"), new).alias("status"))
 
@@ -181,10 +187,18 @@ def apply_batches(current: DataFrame, lines: DataFrame, batches: DataFrame,
 
 
 def latest_per_key(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per key, the last row by (``apply_order``, ``seq``); ``current`` rows come first."""
-    start = current.select("id", F.lit(0).cast("bigint").alias("apply_order"),
-                           F.lit(0).alias("seq"), "name", "state", "balance")
-    rows = start.unionByName(incoming.select(start.columns))
-    last = rows.groupBy("id").agg(F.max(F.struct("apply_order", "seq", "name", "state",
-                                                 "balance")).alias("w"))
-    return last.select("id", "w.name", "w.state", "w.balance")
+    """Per key, the last incoming row by (``apply_order``, ``seq``), else the current one.
+
+    Incoming rows are reduced to one per key first, so the table itself is
+    joined once and never aggregated. Its keys are unique.
+    """
+    last = incoming.groupBy("id").agg(F.max(F.struct("apply_order", "seq", "name", "state",
+                                                     "balance")).alias("w"))
+    merged = current.select("id", F.struct("name", "state", "balance").alias("old")).join(
+        last, "id", "full_outer")
+
+    def value(column: str) -> Column:
+        return F.when(F.col("w").isNotNull(), F.col(f"w.{column}")).otherwise(
+            F.col(f"old.{column}")).alias(column)
+
+    return merged.select("id", value("name"), value("state"), value("balance"))

@@ -17,7 +17,7 @@ from widthwise.operators.encode import encode, encode_many, field_columns, proje
 from widthwise.operators.layout import (DEFAULT_LAYOUT, Layout, collect_layouts,
                                         parse_layouts)
 from widthwise.operators.ordinal import with_ordinal
-from widthwise.session import new_work_dir
+from widthwise.session import extract_path
 from widthwise.sources import extract, jdbc
 from widthwise.sources.tables import ACCOUNTS, read_table
 
@@ -61,39 +61,54 @@ def export_accounts(accounts: DataFrame, path: str, *, layout: Layout = DEFAULT_
 def export_job(spark: SparkSession, root: str) -> DataFrame:
     """Every account as one default-layout record, published as one part file."""
     accounts = read_table(spark, root, "accounts")
-    return export_accounts(accounts, new_work_dir(spark, "export"))
+    return export_accounts(accounts, extract_path(spark, "export"))
 
 
 def export_ordered_extract(spark: SparkSession, root: str) -> DataFrame:
     """The account extract as one file in ascending id, with each record's position."""
     accounts = read_table(spark, root, "accounts")
-    records = export_accounts(accounts, new_work_dir(spark, "ordered"), ordered=True)
+    records = export_accounts(accounts, extract_path(spark, "ordered"), ordered=True)
     return with_ordinal(records, ["id"], "record_no").select("record_no", "id", "record")
 
 
 def export_parallel_extract(spark: SparkSession, root: str) -> DataFrame:
-    """The account extract as many part files written in parallel, read back.
+    """The account extract as many part files written in parallel, and checked.
 
-    Records are encoded and written without any exchange; the number of parts
-    follows the input splits, with a round-robin spread only when the input
-    has fewer than two. Returns ``(id, record)`` as written.
+    The accounts are spread over as many parts as the session runs tasks at a
+    time, two at least. The files are read back, and the job fails unless they
+    hold the lines of exactly the records that were encoded. Returns
+    ``(id, record)``.
     """
     accounts = read_table(spark, root, "accounts")
-    path = new_work_dir(spark, "parallel")
+    path = extract_path(spark, "parallel")
     records = encode(accounts, DEFAULT_LAYOUT, keep=["id"])
-    extract.write_extract(records, path, min_parts=2)
+    parts = max(2, spark.sparkContext.defaultParallelism)
+    extract.write_extract(records, path, partitions=parts)
+    # A record with line breaks is read back as several lines.
+    sent = records.select(F.explode(F.split("record", "\n", -1)).alias("line"))
+    if _fingerprint(sent) != _fingerprint(extract.read_lines(spark, path)):
+        raise RuntimeError(f"the extract at {path} does not hold the records sent")
     return records
 
 
+def _fingerprint(lines: DataFrame) -> tuple:
+    """The number of lines and the sum of their hashes, the same in any order."""
+    return tuple(lines.agg(F.count("*"), F.sum(F.xxhash64("line").cast("decimal(38,0)"))).first())
+
+
 def export_all_layouts(spark: SparkSession, root: str) -> DataFrame:
     """Every valid stored layout applied to its target table, one extract each.
 
     Layouts sharing a target are encoded in one scan of that table. The
     extracts are written as one directory per layout in a single job.
-    Invalid layouts are skipped; ``layout_validation`` reports them.
+    Invalid layouts are skipped, and their names are written beside the
+    extracts as ``layouts-rejected``; ``layout_validation`` says why.
     """
     tables = _tables(spark, root)
-    layouts = collect_layouts(validated_layouts(spark, root))
+    validated = validated_layouts(spark, root)
+    (validated.filter(~F.coalesce("valid", F.lit(False))).select("layout_name")
+     .write.mode("overwrite").parquet(extract_path(spark, "layouts-rejected")))
+    layouts = collect_layouts(validated)
     parts = []
     for target in TARGET_TABLES:
         mine = [lay for lay in layouts if lay.target == target]
@@ -104,7 +119,7 @@ def export_all_layouts(spark: SparkSession, root: str) -> DataFrame:
     records = parts[0]
     for p in parts[1:]:
         records = records.unionByName(p)
-    path = new_work_dir(spark, "layouts")
+    path = extract_path(spark, "layouts")
     staging = path + ".staging"
     records.write.partitionBy("layout_name").option("lineSep", "\n").text(staging)
     extract.publish(spark, staging, path)
@@ -115,7 +130,7 @@ def export_lineitem_extract(spark: SparkSession, root: str) -> DataFrame:
     """The order-line table encoded by its stored layout, written as one extract."""
     layout = stored_layout(spark, root, "lineitem_ext")
     records = encode(read_table(spark, root, "lineitem"), layout)
-    extract.write_extract(records, new_work_dir(spark, "lineitem"))
+    extract.write_extract(records, extract_path(spark, "lineitem"))
     return records
 
 
@@ -123,7 +138,7 @@ def export_events_extract(spark: SparkSession, root: str) -> DataFrame:
     """The event table encoded by its stored layout, written as one extract."""
     layout = stored_layout(spark, root, "events_ext")
     records = encode(read_table(spark, root, "events"), layout)
-    extract.write_extract(records, new_work_dir(spark, "events"))
+    extract.write_extract(records, extract_path(spark, "events"))
     return records
 
 
@@ -131,7 +146,7 @@ def export_events_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def _ordered_extract_path(spark: SparkSession, root: str) -> str:
     accounts = read_table(spark, root, "accounts")
-    path = new_work_dir(spark, "ordered")
+    path = extract_path(spark, "ordered")
     export_accounts(accounts, path, ordered=True)
     return path
 
@@ -149,7 +164,7 @@ def extract_readback(spark: SparkSession, root: str) -> DataFrame:
 def extract_listing(spark: SparkSession, root: str) -> DataFrame:
     """Part files, bytes and lines of the extract ``export_job`` writes."""
     accounts = read_table(spark, root, "accounts")
-    path = new_work_dir(spark, "export")
+    path = extract_path(spark, "export")
     export_accounts(accounts, path)
     return extract.listing(spark, path)
 
@@ -157,7 +172,7 @@ def extract_listing(spark: SparkSession, root: str) -> DataFrame:
 def single_file_output(spark: SparkSession, root: str) -> DataFrame:
     """Records encoded in parallel and gathered into one part file, then measured."""
     accounts = read_table(spark, root, "accounts")
-    path = new_work_dir(spark, "single")
+    path = extract_path(spark, "single")
     export_accounts(accounts.repartition(max(2, spark.sparkContext.defaultParallelism)), path)
     listed = extract.listing(spark, path)
     return listed.select("files", F.lit(accounts.count()).cast("bigint").alias("records"),
@@ -167,7 +182,7 @@ def single_file_output(spark: SparkSession, root: str) -> DataFrame:
 def text_sink_overwrite(spark: SparkSession, root: str) -> DataFrame:
     """Write all account records, overwrite with even ids only, read back the lines."""
     accounts = read_table(spark, root, "accounts")
-    path = new_work_dir(spark, "overwrite")
+    path = extract_path(spark, "overwrite")
     export_accounts(accounts, path)
     export_accounts(accounts.filter(F.col("id") % 2 == 0), path)
     return extract.read_lines(spark, path)
@@ -269,7 +284,7 @@ def load_then_export(spark: SparkSession, root: str) -> DataFrame:
     """The nightly refresh: load every batch, publish the table, export it as one file."""
     from widthwise.plans.loads import loaded_store
     table = loaded_store(spark, root).read()
-    return export_accounts(table, new_work_dir(spark, "refresh"))
+    return export_accounts(table, extract_path(spark, "refresh"))
 
 
 def extract_delta(spark: SparkSession, root: str) -> DataFrame:
@@ -331,7 +346,7 @@ def jdbc_subquery_scan(spark: SparkSession, root: str) -> DataFrame:
 def export_subquery_extract(spark: SparkSession, root: str) -> DataFrame:
     """Accounts the database selects (negative balances), exported as one file."""
     source = jdbc_subquery_scan(spark, root)
-    return export_accounts(source, new_work_dir(spark, "negative"))
+    return export_accounts(source, extract_path(spark, "negative"))
 
 
 def jdbc_load_write(spark: SparkSession, root: str) -> DataFrame:

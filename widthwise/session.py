@@ -2,12 +2,11 @@
 
 Jobs write staging copies, published tables and extracts under the shared
 folder the cluster names in ``spark.checkpoint.dir``. The session owns that
-setting; only a local session without one gets a fresh temporary folder.
+setting; a local session without one uses its warehouse folder.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,7 +22,7 @@ def work_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
     elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="widthwise-"))
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/widthwise-work")
     else:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return sc.getCheckpointDir()
@@ -32,3 +31,8 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing path under the work root."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def extract_path(spark: SparkSession, name: str) -> str:
+    """Where a named extract is published; each run replaces the one before."""
+    return f"{work_root(spark)}/extracts/{name}"

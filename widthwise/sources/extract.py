@@ -47,17 +47,15 @@ def publish(spark: SparkSession, staging: str, path: str) -> str | None:
 
 def write_extract(records: DataFrame, path: str, *, single_file: bool = False,
                   order_by: Sequence[str] = (), mode: str = "overwrite",
-                  partitions: int | None = None, min_parts: int | None = None) -> str | None:
+                  partitions: int | None = None) -> str | None:
     """Write a DataFrame of ``record`` strings as a text extract at ``path``.
 
     ``single_file`` gathers all records into one part file; the encoding
     upstream stays parallel and only the final write is one task. With
-    ``order_by`` the records are sorted by those columns (range-partitioned
-    sort, then the sorted ranges are concatenated in order), and the columns
-    are dropped before writing. ``partitions`` sets the number of part files
-    of a parallel extract; ``min_parts`` spreads the records over at least
-    that many parts only when the input has fewer partitions. ``mode`` is ``overwrite`` (publish over an existing
-    extract) or ``errorifexists``. Returns the path the replaced extract was
+    ``order_by`` the records are sorted by those columns, within the one file or
+    over all part files, and the columns are dropped before writing.
+    ``partitions`` sets the number of part files of a parallel extract.
+    ``mode`` is ``overwrite`` (publish over an existing extract) or ``errorifexists``. Returns the path the replaced extract was
     moved to, if any.
     """
     spark = records.sparkSession
@@ -66,16 +64,14 @@ def write_extract(records: DataFrame, path: str, *, single_file: bool = False,
     if mode == "errorifexists" and files.exists(spark, path):
         raise FileExistsError(path)
     out = records
-    if order_by:
-        out = out.orderBy(*order_by)
-        if single_file:
-            out = out.coalesce(1)
-    elif single_file:
+    if single_file:
         out = out.repartition(1)
+        if order_by:
+            out = out.sortWithinPartitions(*order_by)
+    elif order_by:
+        out = out.orderBy(*order_by)
     elif partitions is not None:
         out = out.repartition(partitions)
-    elif min_parts is not None and out.rdd.getNumPartitions() < min_parts:
-        out = out.repartition(min_parts)
     staging = _staging(path, "staging")
     out.select("record").write.mode("errorifexists").option("lineSep", LINE_SEP).text(staging)
     return publish(spark, staging, path)

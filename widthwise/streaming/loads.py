@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from widthwise.operators import conform
-from widthwise.plans.loads import create_if_absent, run_load
-from widthwise.sources import files
+from widthwise.plans.loads import create_if_absent, pending_batches, run_load
 from widthwise.sources.store import VersionedTable
 
 
@@ -27,15 +26,27 @@ def _received(store: VersionedTable) -> str:
     return f"{store.root}/received"
 
 
+def ready_batches(pending: DataFrame, received: DataFrame) -> DataFrame:
+    """The pending batches that can be applied now, in arrival order without a gap.
+
+    ``pending`` carries ``line_count``, how many distinct lines each batch has.
+    A batch is ready when all of them are in and every earlier one is ready too.
+    """
+    counts = received.select("batch_id", "seq").distinct().groupBy("batch_id").agg(F.count("*").alias("_in"))
+    open_ = pending.join(counts, "batch_id", "left").filter(F.coalesce("_in", F.lit(0)) < F.col("line_count"))
+    first = open_.agg(F.min(F.struct("received_at", "batch_id")).alias("_first"))  # one row
+    place = F.struct("received_at", "batch_id")
+    return (pending.join(F.broadcast(first), F.col("_first").isNull() | (place < F.col("_first")))
+            .drop("_first"))
+
+
 def apply_micro_batch(spark: SparkSession, store: VersionedTable, load_batches: DataFrame,
                       lines: DataFrame, epoch: int) -> None:
-    """Record one micro-batch of lines and apply the batches it completes."""
+    """Record one micro-batch of lines and apply the batches that are ready."""
     received = _received(store)
     lines.write.mode("overwrite").parquet(f"{received}/epoch={epoch:012d}")
-    arrived = lines.select("batch_id").distinct()
-    complete = load_batches.join(arrived, "batch_id", "left_semi")
     all_lines = spark.read.parquet(received).drop("epoch")
-    run_load(spark, store, complete, all_lines)
+    run_load(spark, store, ready_batches(pending_batches(store, load_batches), all_lines), all_lines)
 
 
 def start_load_stream(spark: SparkSession, source: str, schema, store_root: str,
@@ -47,8 +58,9 @@ def start_load_stream(spark: SparkSession, source: str, schema, store_root: str,
     ``checkpoint`` keeps the stream's progress; a restarted stream with the
     same checkpoint continues after the last committed micro-batch. By
     default a micro-batch takes every file that has arrived; with
-    ``files_per_trigger`` it takes at most that many, oldest first, and files
-    must then arrive in batch order so that batches apply in that order.
+    ``files_per_trigger`` it takes at most that many. ``load_batches`` says in
+    ``line_count`` how many distinct lines each batch has: a batch waits until
+    all of them and all earlier batches are in, however its files are split.
     """
     store = VersionedTable(spark, store_root)
     create_if_absent(store, accounts)
@@ -70,14 +82,14 @@ def start_quarantine_stream(spark: SparkSession, source: str, schema, load_batch
     file sink commits each micro-batch exactly once.
     """
     stream = _file_stream(spark, source, schema, files_per_trigger)
-    unique = stream.dropDuplicates(["batch_id", "seq"])
-    joined = unique.join(conform.column_lists(load_batches).select("batch_id", "has_balance"),
+    joined = stream.join(conform.column_lists(load_batches).select("batch_id", "has_balance"),
                          "batch_id")
+    # Only failing lines are remembered to tell copies, so the state stays small.
     failing = conform.conform_columns(joined).filter(F.size("bad") > 0).select(
         "batch_id", "seq",
         F.col("raw_id_text").alias("id_text"), F.col("raw_name").alias("name"),
         F.col("raw_state").alias("state"), F.col("raw_balance_text").alias("balance_text"),
-        "bad")
+        "bad").dropDuplicates(["batch_id", "seq"])
     writer = (failing.writeStream.format("parquet").option("path", table)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -90,7 +102,3 @@ def _file_stream(spark: SparkSession, source: str, schema,
     if files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(source)
-
-
-def has_output(spark: SparkSession, path: str) -> bool:
-    return files.exists(spark, path)
