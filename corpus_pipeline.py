@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from widthwise.llm import queries
 from widthwise.llm.line_rules import judge_documents
 from widthwise.llm.mixing import count_words, mix_sources, taken_text
-from widthwise.llm.pieces import encode_pieces
+from widthwise.llm.pieces import encode_documents
 from widthwise.llm.secrets import find_secrets, mask_spans
 from widthwise.llm.simhash import first_of_each_group
 from widthwise.session import new_work_dir
@@ -53,7 +53,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode every text into pieces, ready for training."""
-    encoded = docs.select("doc_id", "source", encode_pieces("text", queries.piece_model()).alias("ids"))
+    encoded = encode_documents(docs.select("doc_id", "source", "text"), queries.piece_model())
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from widthwise.llm import queries
 from widthwise.llm.length_histogram import length_histogram
 from widthwise.llm.line_rules import judge_documents
-from widthwise.llm.pieces import decode_pieces, encode_pieces
+from widthwise.llm.pieces import decode_pieces, encode_documents, encode_pieces
 from widthwise.llm.repeated_lines import remove_repeated_units
 from widthwise.llm.secrets import find_secrets, mask_spans
 from widthwise.llm.toxicity import toxicity, train
@@ -35,6 +35,8 @@ def test_pieces_equal_the_library(spark, texts, odd):
     for text, got, back in ids.select("*", decode_pieces("ids", queries.piece_model())).collect():
         assert got == library.encode(text or "")
         assert back == library.decode(got)
+    rows = encode_documents(texts, queries.piece_model()).collect()
+    assert {r.doc_id: r.ids for r in rows} == {i: library.encode(t or "") for i, t in texts.collect()}
 
 
 def test_secrets_keep_known_forms_and_add_random_strings(spark):

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -26,14 +27,16 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 SPACE = "▁"  # how pieces write a space
 # runs of letters, and of anything else, each with the spaces before it
 LETTER_RUNS = rf"{SPACE}*[^\W\d_]+|{SPACE}*(?:[^{SPACE}\w]|[\d_])+|{SPACE}+"
 SPACED_RUNS = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+ROWS_AT_ONCE = 256
 REMEMBERED_PARTS = 300_000
 REMEMBERED_PAIRS = 300_000
 
@@ -210,6 +213,26 @@ def encode_pieces(text: Column | str, model_path: str) -> Column:
     return encoded(text)
 
 
+def encode_documents(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+    """The rows of ``docs`` with their text replaced by its ids, as ``encode_pieces`` gives them.
+
+    Rows go back in small groups, so a task never holds the ids of a whole
+    batch of long texts. ``ids_col`` must not be another column's name.
+    """
+    model = Path(model_path).read_bytes()
+    kept = [c for c in docs.columns if c != text_col]
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(at, ROWS_AT_ONCE)
+                ids = codec(model).encode_batch(rows.column(len(kept)))
+                yield pa.RecordBatch.from_arrays([*rows.columns[:len(kept)], ids], [*kept, ids_col])
+
+    schema = StructType([docs.schema[c] for c in kept]).add(ids_col, ArrayType(IntegerType()))
+    return docs.select(*kept, text_col).mapInArrow(encoded, schema)
+
+
 def decode_pieces(ids: Column | str, model_path: str) -> Column:
     """The text that a column of SentencePiece ids stands for; no ids give an empty text."""
     model = Path(model_path).read_bytes()
