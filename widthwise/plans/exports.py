@@ -9,6 +9,11 @@ rename, so the previous extract survives a failed write.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Mapping
+from dataclasses import dataclass
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -56,8 +61,45 @@ def export_accounts(accounts: DataFrame, path: str, *, layout: Layout = DEFAULT_
     return records
 
 
+@dataclass(frozen=True)
+class ExportSettings:
+    """What to export, by which layout and to where.
+
+    source: a Parquet path, or the name of a catalog table if it has no slash.
+    layout_file: a layout as JSON, on the machine that starts the job.
+    output: the folder of the extract, which replaces the one there.
+    """
+
+    source: str
+    layout_file: str
+    output: str
+
+    @staticmethod
+    def from_env(env: Mapping[str, str] = os.environ) -> ExportSettings:
+        """Settings from EXPORT_SOURCE, EXPORT_LAYOUT and EXPORT_OUTPUT."""
+        return ExportSettings(env["EXPORT_SOURCE"], env["EXPORT_LAYOUT"], env["EXPORT_OUTPUT"])
+
+
+def export_by_settings(spark: SparkSession, settings: ExportSettings) -> DataFrame:
+    """Export any table as one part file; the earlier extract stays if this fails.
+
+    A layout name that the table lacks fails the job before anything is written.
+    """
+    source = spark.read.parquet(settings.source) if "/" in settings.source else spark.table(settings.source)
+    records = encode(source, Layout.from_file(settings.layout_file))
+    extract.write_extract(records, settings.output, single_file=True)
+    return records
+
+
 # --- whole jobs -------------------------------------------------------------
 
+def export_account_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The account profiles, with contact and address fields from inside their structs."""
+    layout = Path(__file__).parent / "layouts" / "account_profiles.json"
+    return export_by_settings(spark, ExportSettings(f"{root}/account_profiles.parquet", str(layout),
+                                                    extract_path(spark, "account-profiles")))
+
+
 def export_job(spark: SparkSession, root: str) -> DataFrame:
     """Every account as one default-layout record, published as one part file."""
     accounts = read_table(spark, root, "accounts")
@@ -106,8 +148,8 @@ def export_all_layouts(spark: SparkSession, root: str) -> DataFrame:
     """
     tables = _tables(spark, root)
     validated = validated_layouts(spark, root)
-    (validated.filter(~F.coalesce("valid", F.lit(False))).select("layout_name")
-     .write.mode("overwrite").parquet(extract_path(spark, "layouts-rejected")))
+    extract.write_table(validated.filter(~F.coalesce("valid", F.lit(False))).select("layout_name"),
+                        extract_path(spark, "layouts-rejected"))
     layouts = collect_layouts(validated)
     parts = []
     for target in TARGET_TABLES:
@@ -120,7 +162,7 @@ def export_all_layouts(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         records = records.unionByName(p)
     path = extract_path(spark, "layouts")
-    staging = path + ".staging"
+    staging = extract.sibling(path, "staging")  # a new one, as a failed run leaves its own behind
     records.write.partitionBy("layout_name").option("lineSep", "\n").text(staging)
     extract.publish(spark, staging, path)
     return records

@@ -22,7 +22,8 @@ from widthwise.sources import files
 LINE_SEP = "\n"
 
 
-def _staging(path: str, tag: str) -> str:
+def sibling(path: str, tag: str) -> str:
+    """A fresh path beside ``path``, where a rename to it is cheap."""
     return f"{path}.{tag}-{time.strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
 
@@ -34,7 +35,7 @@ def publish(spark: SparkSession, staging: str, path: str) -> str | None:
     """
     replaced = None
     if files.exists(spark, path):
-        replaced = _staging(path, "replaced")
+        replaced = sibling(path, "replaced")
         files.rename(spark, path, replaced)
     try:
         files.rename(spark, staging, path)
@@ -55,8 +56,8 @@ def write_extract(records: DataFrame, path: str, *, single_file: bool = False,
     ``order_by`` the records are sorted by those columns, within the one file or
     over all part files, and the columns are dropped before writing.
     ``partitions`` sets the number of part files of a parallel extract.
-    ``mode`` is ``overwrite`` (publish over an existing extract) or ``errorifexists``. Returns the path the replaced extract was
-    moved to, if any.
+    ``mode`` is ``overwrite`` (publish over an existing extract) or
+    ``errorifexists``. Returns the path the replaced extract was moved to, if any.
     """
     spark = records.sparkSession
     if mode not in ("overwrite", "errorifexists"):
@@ -72,11 +73,18 @@ def write_extract(records: DataFrame, path: str, *, single_file: bool = False,
         out = out.orderBy(*order_by)
     elif partitions is not None:
         out = out.repartition(partitions)
-    staging = _staging(path, "staging")
+    staging = sibling(path, "staging")
     out.select("record").write.mode("errorifexists").option("lineSep", LINE_SEP).text(staging)
     return publish(spark, staging, path)
 
 
+def write_table(table: DataFrame, path: str) -> str | None:
+    """Write a Parquet table at ``path`` in the way extracts are written."""
+    staging = sibling(path, "staging")
+    table.write.parquet(staging)
+    return publish(table.sparkSession, staging, path)
+
+
 def _lines_with_position(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", LINE_SEP).text(path).select(
         F.col("value").alias("line"),
