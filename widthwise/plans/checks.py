@@ -44,7 +44,8 @@ def primary_key_check(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_column_lists(spark: SparkSession, root: str) -> DataFrame:
     """Each batch's column list, parsed and checked against the table."""
-    return conform.column_lists(read_table(spark, root, "load_batches"))
+    return conform.column_lists(read_table(spark, root, "load_batches")).select(
+        "batch_id", "columns", "has_balance", "valid")
 
 
 def parse_account_keys(spark: SparkSession, root: str) -> DataFrame:
