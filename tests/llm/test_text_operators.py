@@ -108,6 +108,18 @@ def test_repeated_units_stay_once(spark):
                    3: ("Third starts alone.\nThird ends.", [(19, 20 + n, 1)]), None: (shared, [])}
 
 
+def test_short_repeats_go_as_lines_and_within_passages(spark):
+    before, after = "The bridge was closed for the whole winter.", "Nobody had told the people on the other side."
+    rows = [(1, f"All rights reserved.\n{before} Why? {after}\n版权所有。"),
+            (2, f"Why? Something else is asked in this line.\nall rights  reserved.\n版权所有。\nOk. Go."),
+            (3, f"It starts here. {before} Why? {after} It ends.\nOk. Go."),
+            (4, "我们昨天去了河边的市场。这句话只在这里出现。"), (5, "开头不同的一句话在这里。我们昨天去了河边的市场。")]
+    got = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_units(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("Why? Something else is asked in this line.\n\n\nOk. Go.", 2),
+                   3: ("It starts here. It ends.\n", 4), 4: (rows[3][1], 0), 5: ("开头不同的一句话在这里。", 1)}
+
+
 def test_histogram_answers_every_limit(spark):
     lengths = [5, 0, 7, 7, None, 12]
     full = [n or 0 for n in lengths]
