@@ -78,6 +78,17 @@ def test_line_rules_keep_prose_and_drop_menus(spark):
     assert not second.base_failed and not second.kept
 
 
+def test_line_rules_clean_long_lines_by_sentence(spark):
+    article = " ".join(f"Sentence {i} tells of river{i} and of road{i * 7} in plain words." for i in range(30))
+    long_sentence = " ".join(f"word{i}" for i in range(80)) + " has a privacy policy."
+    notices = " ".join(f"Click here for offer{i} and read more about item{i}." for i in range(20))
+    rows = [(f"{article} Read more in our archive. {article[:61]}",), (long_sentence,), (notices,),
+            ("Click here. It is short.",), (f"GREAT!! {article[:900]} WOW!! {article[900:]} YES!! It ends. NO!!",)]
+    got = [(r.clean_text, r.kept) for r in judge_documents(spark.createDataFrame(rows, "text string")).collect()]
+    assert got == [(f"{article} {article[:61]}", True), (long_sentence, True), ("", False), ("", False),
+                   (rows[4][0], True)]
+
+
 def test_toxicity_learns_from_document_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")

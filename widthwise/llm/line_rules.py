@@ -3,6 +3,8 @@
 Each line is tested on its own. Lines that break a rule are removed, and a
 document that loses too much of its text this way is rejected. So a page keeps
 its prose without its menus and notices, and a page of menus goes as a whole.
+A long line, such as an article in one paragraph, loses only the sentences that
+break a rule.
 All of it is built from Spark's own column functions.
 """
 
@@ -31,6 +33,10 @@ MENU = "[|»›•·]"
 # Words that end in several symbols, and shouted words.
 MARKED_WORD = "[#*$%&]{3}"
 SHOUTED_WORD = rf"[^\p{{Ll}}{SPACE}]!!(?=[{SPACE}]|\z)"
+# Text of up to this many characters goes for one phrase or three marks; longer text needs as many for each such length.
+NOTICE_CHARS = 200
+# Between sentences, before the white space.
+SENTENCE_BREAK = rf"(?<=[.!?…。！？][\"'”’»)\]]{{0,3}})(?=[{SPACE}])"
 
 
 def _three(pattern: str) -> str:
@@ -79,19 +85,35 @@ def good_lines(text: Column) -> Column:
 
     A line without words stays. Other lines must end with a sentence or hold
     several, and go if they are a menu, carry a boilerplate phrase, or have
-    marked or shouted words.
+    marked or shouted words. Lines longer than ``NOTICE_CHARS`` go as a whole
+    only if they are full of these, and otherwise lose the sentences that are.
     """
     phrases = rf"(?i)\b(?:{'|'.join(BOILERPLATE)})"
-
-    def good(line: Column) -> Column:
-        wordless = ~line.rlike(f"[^{SPACE}]")
-        bad = line.rlike(phrases)
-        for pattern in (MENU, MARKED_WORD, SHOUTED_WORD):
-            bad |= line.rlike(_three(pattern))
+    marks = (MENU, MARKED_WORD, SHOUTED_WORD)
+
+    def suspect(line: Column) -> Column:
+        found = line.rlike(phrases)
+        for pattern in marks:
+            found |= line.rlike(_three(pattern))
+        return found
+
+    def furniture(part: Column) -> Column:
+        lengths = F.greatest(F.lit(1.0), F.length(part) / NOTICE_CHARS)
+        full = F.regexp_count(part, F.lit(phrases)) >= lengths
+        for pattern in marks:
+            full |= F.regexp_count(part, F.lit(pattern)) >= 3 * lengths
+        return full
+
+    def prose(line: Column) -> Column:
+        left = F.array_join(F.filter(F.split(line, SENTENCE_BREAK), lambda part: ~furniture(part)), "")
+        return F.when(left.rlike(f"[^{SPACE}]"), left)
+
+    def cleaned(line: Column) -> Column:
         sentences = line.rlike(ENDS_SENTENCE) | line.rlike(_three(f"[.!?][{SPACE}]"))
-        return wordless | (sentences & ~bad)
+        return (F.when(~line.rlike(f"[^{SPACE}]"), line).when(~sentences, None).when(~suspect(line), line)
+                .when(~furniture(line), prose(line)))
 
-    return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), good)
+    return F.array_compact(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), cleaned))
 
 
 def judge_documents(docs: DataFrame, text_col: str = "text", min_words: int = 50,
