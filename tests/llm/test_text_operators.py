@@ -89,6 +89,14 @@ def test_line_rules_clean_long_lines_by_sentence(spark):
                    (rows[4][0], True)]
 
 
+def test_line_rules_tell_quotation_marks_from_menus(spark):
+    quoted = ["Il dit «oui», puis «non», et enfin «peut-être» à tous.", "Er sagte »ja«, dann »nein« und am Ende »vielleicht«.",
+              "Elle cite ‹un›, ‹deux› et ‹trois› dans son livre."]
+    trail = "Start » Shop » Books » Travel » All that we have."
+    row = judge_documents(spark.createDataFrame([("\n".join([*quoted, trail]),)], "text string")).first()
+    assert row.clean_text == "\n".join(quoted)
+
+
 def test_toxicity_learns_from_document_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")

@@ -28,7 +28,7 @@ BOILERPLATE = (
 
 # The line ends a sentence, perhaps inside quotes or brackets.
 ENDS_SENTENCE = rf"[.!?:;…。！？][\"'”’»)\]]*[{SPACE}]*\z"
-# Four or more entries between separators, as in a menu or breadcrumb trail.
+# Four or more entries between separators, as in a menu or breadcrumb trail. "»" and "›" can also be quotation marks.
 MENU = "[|»›•·]"
 # Words that end in several symbols, and shouted words.
 MARKED_WORD = "[#*$%&]{3}"
@@ -91,6 +91,9 @@ def good_lines(text: Column) -> Column:
     phrases = rf"(?i)\b(?:{'|'.join(BOILERPLATE)})"
     marks = (MENU, MARKED_WORD, SHOUTED_WORD)
 
+    def unquoted(part: Column) -> Column:
+        return F.when(part.rlike("[«‹]"), F.translate(part, "»›", "")).otherwise(part)
+
     def suspect(line: Column) -> Column:
         found = line.rlike(phrases)
         for pattern in marks:
@@ -101,7 +104,7 @@ def good_lines(text: Column) -> Column:
         lengths = F.greatest(F.lit(1.0), F.length(part) / NOTICE_CHARS)
         full = F.regexp_count(part, F.lit(phrases)) >= lengths
         for pattern in marks:
-            full |= F.regexp_count(part, F.lit(pattern)) >= 3 * lengths
+            full |= F.regexp_count(unquoted(part) if pattern == MENU else part, F.lit(pattern)) >= 3 * lengths
         return full
 
     def prose(line: Column) -> Column:
