@@ -91,6 +91,12 @@ def test_mix_meets_targets_and_reruns_agree(spark, odd):
     assert mix_sources(docs.limit(0), "size", [3, 1, 2], 1.5).count() == 0
 
 
+def test_mix_takes_nothing_from_sources_without_words(spark):
+    docs = spark.createDataFrame([(1, "a", 640), (2, "b", 0), (3, "b", 0), (4, None, 0)], "doc_id long, source string, size long")
+    assert {r.doc_id: r.taken for r in mix_sources(docs, "size", [1], 1).collect()} == {1: 640, 2: 0, 3: 0, 4: 0}
+    assert [r.taken for r in mix_sources(docs.where("size = 0"), "size", [1], 1).collect()] == [0, 0, 0]
+
+
 def test_nearest_vectors_by_inner_product(spark):
     rng = np.random.default_rng(3)
     data = rng.normal(size=(300, 12)) * rng.uniform(0.2, 3, (300, 1))

@@ -104,7 +104,8 @@ def mix_sources(docs: DataFrame, size: str, weights: list[float], total_share: f
                   (F.col("shard") == F.col("q_shard")) & F.col("source").eqNullSafe(F.col("q_source")))
             .select(F.struct("shard", "source").alias("cell"), "source_size", "target", "cell_size",
                     F.least(F.col("quota") * BLOCK_WORDS, (F.col("cell_size") * most_times).cast("long")).alias("take"),
-                    (F.pmod(seeded(F.col("shard"), F.col("source")), F.ceil(F.col("cell_size") / BLOCK_WORDS))
+                    (F.pmod(seeded(F.col("shard"), F.col("source")),
+                            F.greatest(F.lit(1), F.ceil(F.col("cell_size") / BLOCK_WORDS)))
                      * BLOCK_WORDS).alias("begin")))
     ring = Window.partitionBy("cell_").orderBy(seeded(F.lit("order"), F.col(id_col)), id_col, size)
     placed = (docs.withColumn("cell_", F.struct(shard(F.col(id_col)).alias("shard"), F.col(source_col).alias("source")))
