@@ -52,6 +52,20 @@ def test_secrets_keep_known_forms_and_add_random_strings(spark):
     assert masked[0] == "* and token: abc" and masked[3:5] == [None, ""] and masked[5] == "key * end"
 
 
+def test_secrets_behind_names_and_in_paths(spark):
+    # Credentials made up for this test.
+    value = "qX7vZ9kLp2RtW8sYb4Nc"
+    name, path = "session_identifier_of_this_browser_window", "/account/settings/password/reset/confirmation"
+    rows = [f"{name}={value}", f"see {path}/{value}/continue", f"use {value[:14]} now", f"{path}/{'0f' * 12}/{value}",
+            "/items/de305d54-75b4-431b-adb2-eb6b9e546014/description",
+            "/documentation/getting-started/installation_guide=complete", "einpfauaueinchpf",
+            f"{name}={value[:13]}/{value[14:]}"]
+    df = spark.createDataFrame([(t,) for t in rows], "text string")
+    found = df.select("text", find_secrets("text", queries.token_ranks()).alias("s"))
+    got = [r[0] for r in found.select(mask_spans("text", "s", "*")).collect()]
+    assert got == [f"{name}=*", f"see {path}/*/continue", "use * now", f"{path}/*/*", *rows[4:7], f"{name}=*"]
+
+
 def _counts(text: str | None) -> tuple:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)

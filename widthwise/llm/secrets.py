@@ -4,12 +4,14 @@ A tokenizer's vocabulary holds the strings that people write often. Ordinary
 words, even long or made-up ones, need few tokens for their length; a random
 string needs almost one for every character or two. Long unbroken strings with
 a low number of characters per token are therefore reported as random, unless
-they have the form of a public digest or identifier.
+they have the form of a public digest or identifier. A readable name or path
+before a random value would hide it, so the parts of a string are tested too.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
@@ -27,28 +29,56 @@ ASSIGNED = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=
                       re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Strings long enough to carry a secret, and without a break.
-UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# Strings long enough to carry a secret, and without a break. Short ones are tested only if they mix kinds of characters,
+# as a rare or foreign word can need as many tokens.
+UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+LONG = 20
+MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
 # Digests of the common lengths and UUIDs, which are published on purpose.
 DIGEST_OR_ID = re.compile(
     r"(?:sha(?:1|256|384|512)[-_=])?(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}"
     r"|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128})|sha(?:256|384|512)-[A-Za-z0-9+/]+=*"
     r"|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9_=+/-]+")
+# What stands between "=", "/", "_" and "-"; public digests and UUIDs are one part.
+PART = re.compile(r"sha(?:256|384|512)-[A-Za-z0-9+/]+=*|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+                  r"|[A-Za-z0-9+]+")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
+def _random_parts(word: str, is_random: Callable[[re.Match], bool]) -> list[tuple[int, int]]:
+    """Start and end of the random parts of a string; neighbours count as one, as secrets can hold the signs between."""
+    runs = []
+    for m in PART.finditer(word):
+        if is_random(m):
+            joined = runs and m.start() - runs[-1][1] == 1
+            runs.append((runs.pop()[0] if joined else m.start(), m.end()))
+    return [(a, b) for a, b in runs if b - a >= LONG or (b - a >= 12 and MIXED.search(word, a, b))]
+
+
 def _spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> list[tuple[int, int, str]]:
     """(start, kind number, end) of every secret, in that order."""
+    def is_random(word: str) -> bool:
+        return (not DIGEST_OR_ID.fullmatch(word)
+                and len(word) < max_chars_per_token * len(encoding.encode_ordinary(word)))
+
     found = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if m.end(1) - m.start(1) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = sorted(found)
+
+    def is_new(start: int, end: int) -> bool:
+        return not any(a < end and start < b for a, _, b in known)
+
     for m in UNBROKEN.finditer(text):
-        word = m.group()
-        if (not DIGEST_OR_ID.fullmatch(word) and len(word) < max_chars_per_token * len(encoding.encode_ordinary(word))
-                and not any(a < m.end() and m.start() < b for a, _, b in known)):
-            found.append((m.start(), 3, m.end()))
+        word, at = m.group(), m.start()
+        if DIGEST_OR_ID.fullmatch(word):
+            continue
+        if len(word) >= LONG and is_new(*m.span()) and is_random(word):
+            found.append((at, 3, m.end()))
+        else:
+            parts = _random_parts(word, lambda p: is_new(at + p.start(), at + p.end()) and is_random(p.group()))
+            found += [(at + a, 3, at + b) for a, b in parts]
     return sorted(found)
 
 
@@ -56,7 +86,8 @@ def find_secrets(text: Column | str, ranks_path: str, max_chars_per_token: float
     """The secrets of a text column: kind, start and end (exclusive) in characters, by start and kind.
 
     ranks_path: a tiktoken vocabulary file. A string is random below
-    ``max_chars_per_token``; strings that overlap another find aren't tested.
+    ``max_chars_per_token``, as a whole or in a part of 12 or more characters;
+    what overlaps another find isn't reported as random.
     A missing text has no secrets.
     """
     ranks = Path(ranks_path).read_bytes()
