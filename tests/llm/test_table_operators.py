@@ -132,6 +132,13 @@ def test_revisits_find_the_latest_earlier_response(spark):
                    4: (3, "changed", None), 5: (3, "resolved", {"etag": "v2"}), 6: none, 7: none, 8: none}
 
 
+def test_revisits_order_within_a_second(spark):
+    at = [datetime.datetime(2026, 1, 1, 0, 0, 0, micros) for micros in (0, 200_000, 700_000, 700_000)]
+    rows = [(i, "http://example.org", when, 304 if i == 2 else 200, None) for i, when in enumerate(at)]
+    schema = "record_id long, url string, fetched_at timestamp, status int, headers map<string,string>"
+    assert [r.response_id for r in resolve_not_modified(spark.createDataFrame(rows, schema)).collect()] == [1]
+
+
 def test_canonical_url_keeps_missing(spark):
     assert spark.range(1).select(canonical_url(F.lit(None).cast("string"))).first()[0] is None
 

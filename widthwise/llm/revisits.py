@@ -62,7 +62,7 @@ def resolve_not_modified(records: DataFrame, period_seconds: int = 86_400) -> Da
     (map<string,string>). outcome is "resolved"; "changed" if the validators of
     the latest earlier full (200) response differ; or "missing" if there is
     none. headers are the merged ones, names in lower case, and null unless
-    resolved. Responses of the same second as the revisit are not earlier; of
+    resolved. Responses of the same instant as the revisit are not earlier; of
     equally late responses the largest record_id counts. Records without an
     address or time are missing theirs. Validators that either side lacks
     don't speak against a match. Record ids are unique.
@@ -80,7 +80,7 @@ def resolve_not_modified(records: DataFrame, period_seconds: int = 86_400) -> Da
     earlier_periods = Window.partitionBy("page").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     carried = (known.groupBy("page", "period").agg(F.max("full").alias("last"))
                .withColumn("carried", F.max("last").over(earlier_periods)).drop("last"))
-    so_far = (Window.partitionBy("page", "period").orderBy(F.unix_seconds("fetched_at"))
+    so_far = (Window.partitionBy("page", "period").orderBy(F.unix_micros("fetched_at"))
               .rangeBetween(Window.unboundedPreceding, -1))
     asked = (known.withColumn("recent", F.max("full").over(so_far)).where("status = 304")
              .join(carried, ["page", "period"])
