@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from widthwise.llm.content_sort import find_copies
 from widthwise.llm.cross_polytope import nearest_vectors
 from widthwise.llm.length_histogram import length_histogram, token_count
 from widthwise.llm.line_rules import judge_documents
@@ -109,3 +110,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judge_documents(_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         F.length("clean_text").alias("clean_chars"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the copy of its text that stays, the one with the largest id."""
+    return find_copies(_table(spark, folder, "documents"), keep_largest=True)
