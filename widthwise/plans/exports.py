@@ -128,12 +128,12 @@ def export_parallel_extract(spark: SparkSession, root: str) -> DataFrame:
     extract.write_extract(records, path, partitions=parts)
     # A record with line breaks is read back as several lines.
     sent = records.select(F.explode(F.split("record", "\n", -1)).alias("line"))
-    if _fingerprint(sent) != _fingerprint(extract.read_lines(spark, path)):
+    if fingerprint(sent) != fingerprint(extract.read_lines(spark, path)):
         raise RuntimeError(f"the extract at {path} does not hold the records sent")
     return records
 
 
-def _fingerprint(lines: DataFrame) -> tuple:
+def fingerprint(lines: DataFrame) -> tuple:
     """The number of lines and the sum of their hashes, the same in any order."""
     return tuple(lines.agg(F.count("*"), F.sum(F.xxhash64("line").cast("decimal(38,0)"))).first())
 

@@ -20,7 +20,7 @@ from widthwise.sources.tables import read_table
 VALUES = ("name", "state", "balance")
 
 
-def _accepted(store: VersionedTable) -> DataFrame:
+def accepted_batches(store: VersionedTable) -> DataFrame:
     """The accepted batches with their place in the apply order; none if nothing was loaded."""
     reports = store.reports()
     if reports is None:
@@ -62,7 +62,7 @@ def account_history(spark: SparkSession, root: str) -> DataFrame:
     lines = conform.conformed_lines(read_table(spark, root, "batch_rows"), read_table(spark, root, "load_batches"))
     start = spark.read.parquet(store.versions()[0].table)
     path = f"{store.root}/history"
-    versions_of_accounts(start, lines, _accepted(store)).write.mode("errorifexists").parquet(path)
+    versions_of_accounts(start, lines, accepted_batches(store)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -72,7 +72,7 @@ def stale_overwrites(spark: SparkSession, root: str) -> DataFrame:
     Gives the row in place and the account's latest changed row. Both come from
     one aggregation by account, which copies of a line don't affect.
     """
-    accepted = _accepted(loaded_store(spark, root)).select("batch_id", "apply_order")
+    accepted = accepted_batches(loaded_store(spark, root)).select("batch_id", "apply_order")
     rows = read_table(spark, root, "batch_rows").select(
         "batch_id", "seq", parse_key("id_text").alias("id"), F.col("changed_at").cast("timestamp").alias("changed_at"))
     found = rows.join(accepted, "batch_id").groupBy("id").agg(

@@ -31,7 +31,7 @@ REPORT_COLUMNS = ("batch_id", "received_at", "apply_order", "load_mode", "status
                   "bad_rows", "key_conflicts", "inserted", "updated")
 
 
-def _checkpointer(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+def checkpointer(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
     work_root(spark)
     return lambda df: df.checkpoint(eager=True)
 
@@ -54,6 +54,22 @@ def pending_batches(store: VersionedTable, load_batches: DataFrame) -> DataFrame
     return load_batches.join(done.select("batch_id"), "batch_id", "left_anti")
 
 
+def lines_of_batches(chosen: DataFrame, load_batches: DataFrame, batch_rows: DataFrame) -> DataFrame:
+    """The conformed lines of the batches in ``chosen``.
+
+    Their raw lines are picked before copies are removed, so no line of any
+    other batch is shuffled.
+    """
+    ids = chosen.select("batch_id")
+    return conform.conformed_lines(batch_rows.join(ids, "batch_id", "left_semi"),
+                                   load_batches.join(ids, "batch_id", "left_semi"))
+
+
+def write_report(report: DataFrame, number: int, path: str) -> None:
+    """Write what version ``number`` did with each of its batches."""
+    report.select(*REPORT_COLUMNS, F.lit(number).alias("version")).write.mode("errorifexists").parquet(path)
+
+
 def run_load(spark: SparkSession, store: VersionedTable, load_batches: DataFrame,
              batch_rows: DataFrame, *, max_batches: int | None = None,
              before_commit: Callable[[str, str], None] | None = None) -> int | None:
@@ -67,8 +83,8 @@ def run_load(spark: SparkSession, store: VersionedTable, load_batches: DataFrame
     latest = store.latest()
     if latest is None:
         raise FileNotFoundError("create the table before loading")
-    checkpoint = _checkpointer(spark)
-    processed = sum(v.batches for v in store.versions())
+    checkpoint = checkpointer(spark)
+    processed = latest.total
     pending = pending_batches(store, load_batches).select(
         "batch_id", "received_at", "load_mode")
     ordered = checkpoint(apply_order(pending, offset=processed))
@@ -77,13 +93,12 @@ def run_load(spark: SparkSession, store: VersionedTable, load_batches: DataFrame
     count = ordered.count()
     if count == 0:
         return None
-    lines = conform.conformed_lines(batch_rows, load_batches.join(
-        ordered.select("batch_id"), "batch_id", "left_semi"))
+    lines = lines_of_batches(ordered, load_batches, batch_rows)
     current = store.read()
     result = apply_batches(current, lines, ordered, checkpoint)
     number = latest.number + 1
     table, report = store.staging(number)
-    result.report.select(*REPORT_COLUMNS).write.mode("errorifexists").parquet(report)
+    write_report(result.report, number, report)
     result.table.write.mode("errorifexists").parquet(table)
     if before_commit is not None:
         before_commit(table, report)

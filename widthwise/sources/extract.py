@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,7 +48,8 @@ def publish(spark: SparkSession, staging: str, path: str) -> str | None:
 
 def write_extract(records: DataFrame, path: str, *, single_file: bool = False,
                   order_by: Sequence[str] = (), mode: str = "overwrite",
-                  partitions: int | None = None) -> str | None:
+                  partitions: int | None = None,
+                  check: Callable[[str], None] | None = None) -> str | None:
     """Write a DataFrame of ``record`` strings as a text extract at ``path``.
 
     ``single_file`` gathers all records into one part file; the encoding
@@ -56,6 +57,8 @@ def write_extract(records: DataFrame, path: str, *, single_file: bool = False,
     ``order_by`` the records are sorted by those columns, within the one file or
     over all part files, and the columns are dropped before writing.
     ``partitions`` sets the number of part files of a parallel extract.
+    ``check`` is called with the path of the complete extract before it is
+    published; if it raises, the previous extract stays.
     ``mode`` is ``overwrite`` (publish over an existing extract) or
     ``errorifexists``. Returns the path the replaced extract was moved to, if any.
     """
@@ -75,6 +78,8 @@ def write_extract(records: DataFrame, path: str, *, single_file: bool = False,
         out = out.repartition(partitions)
     staging = sibling(path, "staging")
     out.select("record").write.mode("errorifexists").option("lineSep", LINE_SEP).text(staging)
+    if check is not None:
+        check(staging)
     return publish(spark, staging, path)
 
 

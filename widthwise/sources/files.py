@@ -42,6 +42,12 @@ def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return sorted(out)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly in ``path``, sorted; none if it does not exist."""
+    fs, p = _path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file holding ``text``; fails if it exists."""
     fs, p = _path(spark, path)

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from widthwise.sources import files
 
@@ -24,12 +25,18 @@ COMMITS = "_commits"
 
 @dataclass(frozen=True)
 class Version:
-    """One committed version: its number and where its data lies."""
+    """One committed version: its number, where its data lies, and how many batches it applied.
+
+    ``total`` counts the batches applied since the table was created. A version
+    that ``corrects`` reports batches anew that earlier versions reported.
+    """
 
     number: int
     table: str
     report: str | None
     batches: int
+    total: int
+    corrects: bool = False
 
 
 class VersionedTable:
@@ -38,26 +45,30 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._read: dict[str, Version] = {}  # commits never change, so each is opened once
 
     def _commit_dir(self) -> str:
         return f"{self.root}/{COMMITS}"
 
-    def versions(self) -> list[Version]:
-        """Every committed version, oldest first."""
+    def _commit_names(self) -> list[str]:
+        """The names of all commit files, oldest first."""
         commit_dir = self._commit_dir()
         if not files.exists(self.spark, commit_dir):
             return []
-        out = []
-        for name, _ in files.data_files(self.spark, commit_dir):
-            if name.endswith(".json"):
-                meta = json.loads(files.read_marker(self.spark, f"{commit_dir}/{name}"))
-                out.append(Version(meta["version"], meta["table"], meta.get("report"),
-                                   meta.get("batches", 0)))
-        return sorted(out, key=lambda v: v.number)
+        return [name for name, _ in files.data_files(self.spark, commit_dir) if name.endswith(".json")]
+
+    def _version(self, name: str) -> Version:
+        if name not in self._read:
+            self._read[name] = Version(**json.loads(files.read_marker(self.spark, f"{self._commit_dir()}/{name}")))
+        return self._read[name]
+
+    def versions(self) -> list[Version]:
+        """Every committed version, oldest first."""
+        return [self._version(name) for name in self._commit_names()]
 
     def latest(self) -> Version | None:
-        found = self.versions()
-        return found[-1] if found else None
+        names = self._commit_names()
+        return self._version(names[-1]) if names else None
 
     def exists(self) -> bool:
         return self.latest() is not None
@@ -70,18 +81,24 @@ class VersionedTable:
         return self.spark.read.parquet(latest.table)
 
     def reports(self) -> DataFrame | None:
-        """Batch reports of every committed version, or None if there are none."""
-        paths = [v.report for v in self.versions() if v.report]
-        return self.spark.read.parquet(*paths) if paths else None
+        """The latest report of every batch, or None if no batch was ever applied."""
+        reported = [v for v in self.versions() if v.report]
+        if not reported:
+            return None
+        reports = self.spark.read.parquet(*[v.report for v in reported])
+        if any(v.corrects for v in reported):
+            columns = F.struct(*reports.columns)
+            reports = reports.groupBy("batch_id").agg(F.max_by(columns, "version").alias("last")).select("last.*")
+        return reports.drop("version")
 
     def staging(self, number: int) -> tuple[str, str]:
         """Fresh table and report directories for an attempt at a version."""
         attempt = f"{self.root}/v{number:010d}-{uuid.uuid4().hex[:12]}"
         return f"{attempt}/table", f"{attempt}/report"
 
-    def commit(self, number: int, table: str, report: str | None, batches: int) -> Version:
+    def commit(self, number: int, table: str, report: str | None, batches: int, *, corrects: bool = False) -> Version:
         """Publish a fully written version; fails if the number is taken."""
-        meta = {"version": number, "table": table, "report": report, "batches": batches}
-        files.write_marker(self.spark, f"{self._commit_dir()}/{number:010d}.json",
-                           json.dumps(meta))
-        return Version(number, table, report, batches)
+        before = self.latest()
+        version = Version(number, table, report, batches, batches + (before.total if before else 0), corrects)
+        files.write_marker(self.spark, f"{self._commit_dir()}/{number:010d}.json", json.dumps(asdict(version)))
+        return version

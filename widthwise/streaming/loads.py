@@ -1,29 +1,56 @@
-"""Keep the account table current from batch lines arriving as a stream.
-
-Batch files arrive whole: each file holds every line of the batches it
-carries, so a batch is complete once the micro-batch holding its file has
-been read. Every micro-batch first records its lines in a received-lines
-table (rewritten in place if the micro-batch is replayed), then applies the
-batches those lines complete through the ordinary load run, which commits a
-new table version. The load run skips batches an earlier commit already
-processed, so a replayed micro-batch or a redelivered line for an applied
-batch changes nothing. Progress lives in the stream's checkpoint and in the
-table's commit log.
+"""Keep the account table, and its extract, current from batch lines arriving as a stream.
+
+A batch is applied once all its lines and all earlier batches are in. Every
+micro-batch writes down the lines of all batches that are still open: those
+left over from the micro-batch before and those that just arrived. Then it
+applies the batches that are now complete through the ordinary load run, which
+commits a new table version. So a micro-batch reads no line of a batch that was
+applied before it, however long the stream has run. The load run skips batches
+that an earlier commit already processed, so a replayed micro-batch or a
+redelivered line changes nothing. Progress lives in the stream's checkpoint and
+in the table's commit log.
+
+A stream can also keep a text extract of the table. Each export leaves a mark
+with the number of the table version it shows. A stop between a commit and its
+export leaves the commit without a mark, and the next start exports it before
+it waits for new lines.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from widthwise.operators import conform
+from widthwise.operators.encode import encode
+from widthwise.operators.layout import DEFAULT_LAYOUT
 from widthwise.plans.loads import create_if_absent, pending_batches, run_load
+from widthwise.sources import files
+from widthwise.sources.extract import write_extract
 from widthwise.sources.store import VersionedTable
 
 
-def _received(store: VersionedTable) -> str:
-    return f"{store.root}/received"
+def _open_lines(spark: SparkSession, store: VersionedTable, pending: DataFrame, lines: DataFrame, epoch: int) -> DataFrame:
+    """Write down the lines of all batches still open as of micro-batch ``epoch``, and read them back.
+
+    A replayed micro-batch takes what it wrote the first time. Each attempt has
+    a folder of its own, so one that was stopped midway is left as it is.
+    """
+    def written(number: int) -> str | None:
+        folder = f"{store.root}/open-lines/{number:012d}"
+        done = [f"{folder}/{name}" for name in files.folders(spark, folder) if files.exists(spark, f"{folder}/{name}/_SUCCESS")]
+        return done[0] if done else None
+
+    if written(epoch) is None:
+        earlier = written(epoch - 1)
+        if earlier is not None:
+            lines = spark.read.schema(lines.schema).parquet(earlier).unionByName(lines)
+        (lines.join(pending.select("batch_id"), "batch_id", "left_semi").select(*lines.columns)
+         .write.parquet(f"{store.root}/open-lines/{epoch:012d}/{uuid.uuid4().hex}"))
+    return spark.read.schema(lines.schema).parquet(written(epoch))
 
 
 def ready_batches(pending: DataFrame, received: DataFrame) -> DataFrame:
@@ -42,16 +69,28 @@ def ready_batches(pending: DataFrame, received: DataFrame) -> DataFrame:
 
 def apply_micro_batch(spark: SparkSession, store: VersionedTable, load_batches: DataFrame,
                       lines: DataFrame, epoch: int) -> None:
-    """Record one micro-batch of lines and apply the batches that are ready."""
-    received = _received(store)
-    lines.write.mode("overwrite").parquet(f"{received}/epoch={epoch:012d}")
-    all_lines = spark.read.parquet(received).drop("epoch")
-    run_load(spark, store, ready_batches(pending_batches(store, load_batches), all_lines), all_lines)
+    """Keep one micro-batch of lines and apply the batches that are ready."""
+    pending = pending_batches(store, load_batches)
+    open_lines = _open_lines(spark, store, pending, lines, epoch)
+    run_load(spark, store, ready_batches(pending, open_lines), open_lines)
+
+
+def refresh_extract(spark: SparkSession, store: VersionedTable, path: str) -> int | None:
+    """Export the latest committed table to ``path`` by the default layout, unless that was done before.
+
+    Returns the exported version's number, or None if the extract was up to date.
+    """
+    latest, marks = store.latest(), f"{store.root}/_exports"
+    if latest is None or files.exists(spark, f"{marks}/{latest.number:010d}"):
+        return None
+    write_extract(encode(spark.read.parquet(latest.table), DEFAULT_LAYOUT), path, single_file=True)
+    files.write_marker(spark, f"{marks}/{latest.number:010d}", path)
+    return latest.number
 
 
 def start_load_stream(spark: SparkSession, source: str, schema, store_root: str,
                       accounts: DataFrame, load_batches: DataFrame, checkpoint: str, *,
-                      files_per_trigger: int | None = None,
+                      extract: str | None = None, files_per_trigger: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     """Start a stream that applies batch files from ``source`` to the table at ``store_root``.
 
@@ -61,12 +100,21 @@ def start_load_stream(spark: SparkSession, source: str, schema, store_root: str,
     ``files_per_trigger`` it takes at most that many. ``load_batches`` says in
     ``line_count`` how many distinct lines each batch has: a batch waits until
     all of them and all earlier batches are in, however its files are split.
+    With ``extract``, a text extract of the table is kept at that path: it is
+    replaced after every commit, and at the start if the last one was missed.
     """
     store = VersionedTable(spark, store_root)
     create_if_absent(store, accounts)
+
+    def process(lines: DataFrame, epoch: int) -> None:
+        apply_micro_batch(spark, store, load_batches, lines, epoch)
+        if extract is not None:
+            refresh_extract(spark, store, extract)
+
+    if extract is not None:
+        refresh_extract(spark, store, extract)
     stream = _file_stream(spark, source, schema, files_per_trigger)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, epoch: apply_micro_batch(spark, store, load_batches, df, epoch))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
