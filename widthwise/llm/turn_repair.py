@@ -163,7 +163,10 @@ def _cheapest(turns: DataFrame) -> DataFrame:
     code = F.when(F.col("fault").isin("blank", "duplicate"), "-").otherwise(
         F.when(initial.isin("s", "u", "a"), initial).otherwise("x"))
     code = F.when(F.col("fault") == "truncated", F.upper(code)).otherwise(code)
-    pieces = (turns.groupBy("group_no", F.floor(F.col("no") / PIECE).alias("piece"))
+    # Aligning is dear for the little that is read, so the number of tasks is fixed and not left to the size of their input.
+    tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = (turns.withColumn("piece", F.floor(F.col("no") / PIECE)).repartition(tasks, "group_no", "piece")
+              .groupBy("group_no", "piece")
               .agg(F.array_join(_in_order("no", code), "").alias("codes"))
               .select("group_no", "piece", F.pandas_udf(_piece_ways, WAYS)("codes", F.col("piece") == 0).alias("ways")).checkpoint())
     last = pieces.agg(F.max("piece")).first()[0] or 0
