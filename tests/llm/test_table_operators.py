@@ -91,6 +91,16 @@ def test_mix_meets_targets_and_reruns_agree(spark, odd):
     assert mix_sources(docs.limit(0), "size", [3, 1, 2], 1.5).count() == 0
 
 
+def test_small_source_meets_its_target_beside_a_large_one(spark):
+    rows = [(i, "large", 1_000_000) for i in range(200)] + [(1000 + i, "small", 6) for i in range(150)] + [(5000, None, 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long").withColumn("target", F.lit("mine"))
+    found = (mix_sources(docs, "size", [3, 1, 2], 1.5).groupBy("source")
+             .agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect())
+    assert {r.source: r.target for r in found} == {"large": 300_001_380 - 1840, "small": 1800, None: 40}
+    assert all(abs(r.taken - r.target) <= 32 for r in found if r.source != "large")
+    assert all(abs(r.taken - r.target) <= 1e-4 * r.target for r in found if r.source == "large")
+
+
 def test_mix_takes_nothing_from_sources_without_words(spark):
     docs = spark.createDataFrame([(1, "a", 640), (2, "b", 0), (3, "b", 0), (4, None, 0)], "doc_id long, source string, size long")
     assert {r.doc_id: r.taken for r in mix_sources(docs, "size", [1], 1).collect()} == {1: 640, 2: 0, 3: 0, 4: 0}
