@@ -11,7 +11,8 @@ before a random value would hide it, so the parts of a string are tested too.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import pyarrow as pa
@@ -42,8 +43,10 @@ DIGEST_OR_ID = re.compile(
 # What stands between "=", "/", "_" and "-"; public digests and UUIDs are one part.
 PART = re.compile(r"sha(?:256|384|512)-[A-Za-z0-9+/]+=*|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
                   r"|[A-Za-z0-9+]+")
-SPANS = "array<struct<kind:string,start:int,end:int>>"
-SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+# A chosen password: letters and digits, and no path such as "request.form1".
+PASSWORD = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])[^.]{8,}")
+SPANS = "array<struct<kind:string,start:int,end:int,certain:boolean>>"
+SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("certain", pa.bool_())]))
 
 
 def _random_parts(word: str, is_random: Callable[[re.Match], bool]) -> list[tuple[int, int]]:
@@ -56,38 +59,58 @@ def _random_parts(word: str, is_random: Callable[[re.Match], bool]) -> list[tupl
     return [(a, b) for a, b in runs if b - a >= LONG or (b - a >= 12 and MIXED.search(word, a, b))]
 
 
-def _spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> list[tuple[int, int, str]]:
-    """(start, kind number, end) of every secret, in that order."""
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same places in order, with overlapping spans as one."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if merged and start < merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], end))
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> list[tuple[int, int, int, bool]]:
+    """(start, kind number, end, certain) of every secret, in that order."""
     def is_random(word: str) -> bool:
         return (not DIGEST_OR_ID.fullmatch(word)
                 and len(word) < max_chars_per_token * len(encoding.encode_ordinary(word)))
 
-    found = [(m.start(), 0, m.end()) for m in ASSIGNED.finditer(text) if m.end(1) - m.start(1) >= 6]
-    found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
-    found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = sorted(found)
+    def is_assigned(value: str) -> bool:
+        """Whether a value behind a secret's name is one, and not a type or an expression; a digest there is no public one."""
+        return bool(PASSWORD.fullmatch(value) or HEX.fullmatch(value)) or is_random(value)
+
+    found = [(m.start(), 0, m.end(), is_assigned(m.group(1))) for m in ASSIGNED.finditer(text) if m.end(1) - m.start(1) >= 6]
+    found += [(m.start(), 1, m.end(), True) for m in ACCESS_KEY.finditer(text)]
+    found += [(m.start(), 2, m.end(), is_random(m.group())) for m in HEX.finditer(text)]
+    taken = _merged((a, b) for a, _, b, _ in found)
+    starts = [a for a, _ in taken]
 
     def is_new(start: int, end: int) -> bool:
-        return not any(a < end and start < b for a, _, b in known)
+        before = bisect_left(starts, end)  # the last one that begins before the end
+        return not before or taken[before - 1][1] <= start
 
     for m in UNBROKEN.finditer(text):
         word, at = m.group(), m.start()
         if DIGEST_OR_ID.fullmatch(word):
             continue
         if len(word) >= LONG and is_new(*m.span()) and is_random(word):
-            found.append((at, 3, m.end()))
+            found.append((at, 3, m.end(), True))
         else:
             parts = _random_parts(word, lambda p: is_new(at + p.start(), at + p.end()) and is_random(p.group()))
-            found += [(at + a, 3, at + b) for a, b in parts]
+            found += [(at + a, 3, at + b, True) for a, b in parts]
     return sorted(found)
 
 
 def find_secrets(text: Column | str, ranks_path: str, max_chars_per_token: float = 1.75) -> Column:
-    """The secrets of a text column: kind, start and end (exclusive) in characters, by start and kind.
+    """The secrets of a text column: kind, start and end (exclusive) in characters, and certain, by start and kind.
 
     ranks_path: a tiktoken vocabulary file. A string is random below
     ``max_chars_per_token``, as a whole or in a part of 12 or more characters;
     what overlaps another find isn't reported as random.
+    The known forms also fit code such as "token: string" and commit hashes.
+    certain tells what is worth masking: random strings and access keys, and
+    assigned values that are random, a digest or a chosen password.
     A missing text has no secrets.
     """
     ranks = Path(ranks_path).read_bytes()
@@ -95,8 +118,8 @@ def find_secrets(text: Column | str, ranks_path: str, max_chars_per_token: float
     @F.arrow_udf(SPANS)
     def spans(texts: pa.Array) -> pa.Array:
         encoding = rank_encoding(ranks)
-        return pa.array([[{"kind": KINDS[k], "start": a, "end": b}
-                          for a, k, b in _spans(t.as_py() or "", encoding, max_chars_per_token)]
+        return pa.array([[{"kind": KINDS[k], "start": a, "end": b, "certain": c}
+                          for a, k, b, c in _spans(t.as_py() or "", encoding, max_chars_per_token)]
                          for t in texts], SPANS_ARROW)
 
     return spans(text)
