@@ -5,17 +5,18 @@ from __future__ import annotations
 import collections
 import os
 import re
+import time
 
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from widthwise.llm import queries
-from widthwise.llm.length_histogram import length_histogram
+from widthwise.llm.length_histogram import length_histogram, rank_encoding
 from widthwise.llm.line_rules import judge_documents
 from widthwise.llm.pieces import decode_pieces, encode_documents, encode_pieces
 from widthwise.llm.repeated_lines import remove_repeated_units
-from widthwise.llm.secrets import find_secrets, mask_spans
+from widthwise.llm.secrets import _spans, find_secrets, mask_spans
 from widthwise.llm.toxicity import toxicity, train
 
 PROSE = "Every river here runs to the sea, and the old road follows it. "
@@ -66,6 +67,73 @@ def test_secrets_behind_names_and_in_paths(spark):
     assert got == [f"{name}=*", f"see {path}/*/continue", "use * now", f"{path}/*/*", *rows[4:7], f"{name}=*"]
 
 
+def test_only_certain_secrets_are_worth_masking(spark):
+    # Credentials made up for this test.
+    plain = ["def sign(token: string)", "password = request.form", "api_key=os.environ", f"commit {'3f786850' * 5}"]
+    secret = ['password: "hunter22secret"', f"token = {'3f786850' * 5}", "AKIA" + "Q7" * 9, "secret=xKq2LmZvTrYwBvNcQpWz"]
+    df = spark.createDataFrame([(t,) for t in plain + secret], "text string")
+    rows = df.select(find_secrets("text", queries.token_ranks()).alias("s")).collect()
+    assert [any(x.certain for x in r.s) for r in rows] == [False] * 4 + [True] * 4
+
+
+def _base_spans(text: str) -> list[tuple[int, int, int]]:
+    """The known forms, found by trying every place in turn."""
+    found, word = [], "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_.=-"
+
+    def run(at: int, letters: str) -> int:
+        while at < len(text) and text[at] in letters:
+            at += 1
+        return at
+
+    def assigned(at: int) -> tuple[int, bool] | None:
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if text[at:at + len(name)].translate(str.maketrans(word[26:52], word[:26])) == name:
+                end = at + len(name)
+                end = run(end + (text[end:end + 1] in ('"', "'") and end < len(text)), " ")
+                if text[end:end + 1] not in (":", "=") or end == len(text):
+                    return None
+                end = run(end + 1, " ")
+                start = end + (text[end:end + 1] in ('"', "'") and end < len(text))
+                end = run(start, word)
+                return (end, end - start >= 6) if end > start else None
+        return None
+
+    for kind, letters, prefix, least in ((0, "", "", 0), (1, word[26:62], "AKIA", 20), (2, "0123456789abcdef", "", 24)):
+        at, begins = 0, prefix[:1] or letters or "apstAPST"
+        while at < len(text):
+            if text[at] not in begins:
+                at += 1
+                continue
+            if kind == 0:
+                end, fits = assigned(at) or (at, False)
+            else:
+                end = run(at + len(prefix), letters) if text.startswith(prefix, at) else at
+                fits = end - at >= least
+            if fits:
+                found.append((at, kind, end))
+            at = max(end, at + 1)
+    return sorted(found)
+
+
+def test_known_forms_equal_a_search_place_by_place(spark, odd):
+    # Credentials made up for this test.
+    rows = [(t,) for t in ["api_key''=abcdefg token==x=abcdef", "tokenpassword: 'secret=abcdef", "AKIAAKIA" + "7" * 16 + "a" * 30,
+                           "TOKEN  \t=abcdefgh passwd='short' passwd=\"long-er", "secret = \nabcdefg", "ſecret=abcdefg"]]
+    docs = spark.read.parquet(f"{odd}/documents.parquet").select("text").union(spark.createDataFrame(rows, "text string"))
+    for text, spans in docs.select("text", find_secrets("text", queries.token_ranks())).collect():
+        got = [(s.start, queries.BASE_KINDS.index(s.kind), s.end) for s in spans if s.kind in queries.BASE_KINDS]
+        assert got == _base_spans(text or "")
+
+
+def test_long_lists_of_digests_take_seconds():
+    line = "3f786850e387550fdab836ed7e6dc881de23001b  folder/file.txt\n"
+    with open(queries.token_ranks(), "rb") as ranks:
+        encoding = rank_encoding(ranks.read())
+    started = time.monotonic()
+    assert len(_spans(line * 80_000, encoding, 1.75)) == 80_000
+    assert time.monotonic() - started < 60  # a few seconds; hours if every find were compared with every other
+
+
 def _counts(text: str | None) -> tuple:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -116,11 +184,30 @@ def test_toxicity_learns_from_document_labels(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = train(docs, labels.where(~held_out))
-    scored = docs.join(labels.where(held_out), "doc_id").select("toxic", toxicity("text", model)["score"].alias("p"))
+    scored = docs.join(labels.where(held_out), "doc_id").select("text", "toxic", toxicity("text", model)["score"].alias("p"))
     rows = scored.collect()
     toxic, clean = [[r.p for r in rows if r.toxic == k] for k in (1, 0)]
-    assert sum(p >= 0.7 for p in toxic) > 0.75 * len(toxic)
+    assert sum(p >= 0.7 for p in toxic) > 0.8 * len(toxic)
     assert sum(p >= 0.7 for p in clean) < 0.01 * len(clean)
+    # Clean documents stay clean when joined, however long the text gets.
+    texts = [r.text for r in rows if r.toxic == 0 and r.p < 0.5]
+    joined = spark.createDataFrame([("\n".join(texts[:n]),) for n in (400, len(texts))], "text string")
+    assert all(r.p < 0.5 for r in joined.select(toxicity("text", model)["score"].alias("p")).collect())
+
+
+def test_toxicity_locates_the_sentences(spark):
+    # Words made up for this test: a document is toxic if a sentence has "grumblewort" or, in Chinese, "坏词".
+    plain = [f"The road number{i} leads to the village. It is quiet there.\nPeople walk {i} miles." for i in range(300)]
+    plain += [f"今天天气很好{i}。我们去公园散步。" for i in range(100)]
+    bad = [f"{plain[i]} You are a grumblewort and nobody likes it. {plain[i + 1]}" for i in range(0, 120, 2)]
+    bad += [f"今天很好{i}。你这个坏词真讨厌。我们去公园。" for i in range(40)]
+    rows = [(i, t, int(i >= len(plain))) for i, t in enumerate(plain + bad)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    for r in docs.select("text", "toxic", toxicity("text", model).alias("t")).collect():
+        found = [r.text[x.start:x.end] for x in r.t.sentences]
+        assert len(found) == r.toxic and all("grumblewort" in x or "坏词" in x for x in found)
+        assert (r.t.score > 0.5) == bool(r.toxic)
 
 
 def test_toxicity_without_labels_or_text(spark, texts):

@@ -5,6 +5,10 @@ its own score from its words, and a document is toxic if any sentence is: its
 score is the noisy-or, 1 - (1 - p1)(1 - p2)... The weights are trained through
 this formula, so sentences that explain the labels gain weight by themselves,
 and the same weights then point at the offending sentences of a new document.
+
+A sentence without any word that tells is clean. The faint suspicions of others
+count only as far as they exceed what clean documents of that length have.
+Otherwise long documents would look toxic for their length alone.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from widthwise.llm.repeated_lines import UNSPACED
+
 SENTENCE_END = re.compile(r"(?<=[.!?…。！？])\s+|\n+")
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = (5, 7)  # word beginnings that are features beside the whole word
@@ -26,6 +32,7 @@ REMEMBERED_WORDS = 300_000
 # A feature counts if enough toxic documents have it, and its share there lies so many deviations above the rest's.
 MIN_TOXIC_DOCUMENTS = 4
 MIN_SURPRISE = 5
+CLEAN = -30.0  # log-odds of a sentence that nothing speaks against
 
 
 def _features(word: str) -> list[int]:
@@ -34,6 +41,16 @@ def _features(word: str) -> list[int]:
             for f in [word, *[f"{word[:n]}-" for n in STEMS if len(word) > n]]]
 
 
+def _words(sentence: str) -> set[str]:
+    """The lower-case words of a sentence; in scripts without spaces, pairs of characters."""
+    words = set(WORD.findall(sentence.lower()))
+    if not sentence.isascii():
+        for run in [w for w in words if UNSPACED.search(w)]:
+            words.remove(run)
+            words.update(run[i:i + 2] for i in range(max(1, len(run) - 1)))
+    return words
+
+
 def _sentences(text: str) -> list[tuple[int, int]]:
     """Start and end of each sentence that has text in it."""
     ends = [(m.start(), m.end()) for m in SENTENCE_END.finditer(text)]
@@ -42,25 +59,29 @@ def _sentences(text: str) -> list[tuple[int, int]]:
 
 @dataclass(frozen=True)
 class SentenceModel:
-    """Log-odds of a sentence: ``bias`` and one weight for each feature in it."""
+    """Log-odds of a sentence: ``bias`` and one weight for each feature in it; without any weight it is clean.
+
+    usual: how much a sentence of a clean document adds to the noisy-or, as -log(1 - p), without being toxic itself.
+    """
 
     bias: float
     weights: np.ndarray
+    usual: float = 0.0
 
     def scorer(self):
         """A function from a sentence to its log-odds that remembers words."""
         known: dict[str, float] = {}
 
         def log_odds(sentence: str) -> float:
-            total = self.bias
-            for word in set(WORD.findall(sentence.lower())):
+            total = 0.0
+            for word in _words(sentence):
                 weight = known.get(word)
                 if weight is None:
                     if len(known) >= REMEMBERED_WORDS:
                         known.clear()
                     weight = known[word] = float(self.weights[_features(word)].sum())
                 total += weight
-            return total
+            return self.bias + total if total else CLEAN
 
         return log_odds
 
@@ -82,11 +103,12 @@ def _telling_features(bags: list[list[np.ndarray]], toxic: np.ndarray) -> tuple[
 def _fit(bags: list[list[np.ndarray]], toxic: np.ndarray, rounds: int, rate: float, seed: int) -> SentenceModel:
     """Fit by AdaGrad on the noisy-or likelihood. bags: for each document the features of each sentence."""
     if not toxic.any():
-        return SentenceModel(-30.0, np.zeros(SLOTS, np.float32))
+        return SentenceModel(CLEAN, np.zeros(SLOTS, np.float32))
     telling, ratio = _telling_features(bags, toxic)
     weights, bias = np.where(telling, 0.75 * ratio, 0.0), -5.0
     squares, bias_squares = np.full(SLOTS, 0.1), 0.1
-    bags = [[s[telling[s]] for s in document] for document in bags]
+    clean_sentences = sum(len(document) for document, label in zip(bags, toxic) if not label)
+    bags = [[told for s in document if len(told := s[telling[s]])] for document in bags]
     random = np.random.default_rng(seed)
     for _ in range(rounds):
         for part in np.array_split(random.permutation(len(bags)), max(1, len(bags) // 64)):
@@ -105,7 +127,9 @@ def _fit(bags: list[list[np.ndarray]], toxic: np.ndarray, rounds: int, rate: flo
             weights[used] -= rate * step / np.sqrt(squares[used])
             bias_squares += slope.sum() ** 2
             bias -= rate * slope.sum() / np.sqrt(bias_squares)
-    return SentenceModel(float(bias), weights.astype(np.float32))
+    odds = np.array([bias + weights[s].sum() for document, label in zip(bags, toxic) if not label for s in document])
+    usual = np.logaddexp(0, odds[odds < 0]).sum() / max(clean_sentences, 1)
+    return SentenceModel(float(bias), weights.astype(np.float32), float(usual))
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -120,7 +144,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """
     @F.arrow_udf("array<array<int>>")
     def bags(texts: pa.Array) -> pa.Array:
-        return pa.array([[sorted({f for w in set(WORD.findall(text[a:b].lower())) for f in _features(w)})
+        return pa.array([[sorted({f for w in _words(text[a:b]) for f in _features(w)})
                           for a, b in _sentences(text)] for text in texts.to_pylist()], pa.list_(pa.list_(pa.int32())))
 
     chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
@@ -137,9 +161,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 def toxicity(text: Column | str, model: SentenceModel, sentence_score: float = 0.5) -> Column:
     """The toxicity of a text column: struct<score, sentences>.
 
-    score is the noisy-or over all sentences, from 0 to 1; a missing or empty
-    text has 0. sentences lists those at ``sentence_score`` or above with start
-    and end in characters and their own score.
+    sentences lists those at ``sentence_score`` or above with start and end in
+    characters and their own score. score is the noisy-or over all sentences, less
+    what is usual in clean text of that length, from 0 to 1; it is never below
+    the most suspicious sentence. A missing or empty text has 0.
     """
     @F.arrow_udf("struct<score:double,sentences:array<struct<start:int,end:int,score:double>>>")
     def scored(texts: pa.Array) -> pa.Array:
@@ -149,8 +174,9 @@ def toxicity(text: Column | str, model: SentenceModel, sentence_score: float = 0
             spans = _sentences(text)
             odds = np.array([log_odds(text[a:b]) for a, b in spans])
             clean = -np.logaddexp(0, odds)  # log of the chance that a sentence is clean
-            scores.append(float(-np.expm1(clean.sum())))
             p = -np.expm1(clean)
+            faint = -clean[odds < 0].sum() - 2 * model.usual * len(spans)
+            scores.append(max(0.0, *p, float(-np.expm1(clean[odds >= 0].sum() - max(faint, 0.0)))))
             found.append([{"start": spans[i][0], "end": spans[i][1], "score": float(p[i])}
                           for i in np.flatnonzero(p >= sentence_score)])
         kind = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
