@@ -179,6 +179,25 @@ def test_line_rules_tell_quotation_marks_from_menus(spark):
     assert row.clean_text == "\n".join(quoted)
 
 
+PROSE_OF_SCRIPTS = {
+    "Hindi": "यह गाँव नदी के किनारे बसा है और यहाँ के लोग खेती करते हैं।",
+    "Urdu": "یہ گاؤں دریا کے کنارے آباد ہے اور یہاں کے لوگ کھیتی کرتے ہیں۔",
+    "Amharic": "ይህ መንደር በወንዝ ዳር ይገኛል እና ሰዎች እርሻ ያርሳሉ።",
+    "Thai": "หมู่บ้านนี้ตั้งอยู่ริมแม่น้ำและชาวบ้านทำนา",
+    "Chinese": "这个村庄坐落在河边，村民以种田为生。",
+    "Japanese": "この村は川のほとりにあり、人々は田んぼを耕しています。",
+}
+
+
+def test_line_rules_keep_prose_of_all_scripts(spark):
+    # a number in each word, as repeated words are another rule's matter
+    rows = [(name, "\n".join(line.replace(" ", f"{i} ") for i in range(12))) for name, line in PROSE_OF_SCRIPTS.items()]
+    rows.append(("short", "这个村庄。"))
+    judged = judge_documents(spark.createDataFrame(rows, "name string, text string"), characters_count=True)
+    assert {r.name: (r.kept, r.clean_text == r.text) for r in judged.collect()} == {
+        **{name: (True, True) for name in PROSE_OF_SCRIPTS}, "short": (False, True)}
+
+
 def test_toxicity_learns_from_document_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")

@@ -26,8 +26,15 @@ BOILERPLATE = (
     "licensed under the", "lorem ipsum",
 )
 
+# Marks that end a sentence, besides ".!?": of Chinese and Japanese, Indic, Arabic, Armenian, Ethiopic, Burmese and Khmer.
+OTHER_STOPS = "…。！？｡।॥۔؟։።፧။។៕"
+STOPS = f".!?{OTHER_STOPS}"
 # The line ends a sentence, perhaps inside quotes or brackets.
-ENDS_SENTENCE = rf"[.!?:;…。！？][\"'”’»)\]]*[{SPACE}]*\z"
+ENDS_SENTENCE = rf"[{STOPS}:;：；][\"'”’»)\]」』）]*[{SPACE}]*\z"
+# Thai and Lao, which have no such marks.
+WITHOUT_STOPS = "[\u0e01-\u0eff]"
+# A character of a script without spaces between words: Thai to Burmese, Khmer, kana and Han.
+UNSPACED = r"[\u0e01-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}]"
 # Four or more entries between separators, as in a menu or breadcrumb trail. "»" and "›" can also be quotation marks.
 MENU = "[|»›•·]"
 # Words that end in several symbols, and shouted words.
@@ -36,7 +43,7 @@ SHOUTED_WORD = rf"[^\p{{Ll}}{SPACE}]!!(?=[{SPACE}]|\z)"
 # Text of up to this many characters goes for one phrase or three marks; longer text needs as many for each such length.
 NOTICE_CHARS = 200
 # Between sentences, before the white space.
-SENTENCE_BREAK = rf"(?<=[.!?…。！？][\"'”’»)\]]{{0,3}})(?=[{SPACE}])"
+SENTENCE_BREAK = rf"(?<=[{STOPS}][\"'”’»)\]]{{0,3}})(?=[{SPACE}])"
 
 
 def _three(pattern: str) -> str:
@@ -84,7 +91,7 @@ def good_lines(text: Column) -> Column:
     """The lines of a text that read like prose.
 
     A line without words stays. Other lines must end with a sentence or hold
-    several, and go if they are a menu, carry a boilerplate phrase, or have
+    several, unless their script has no marks for that, and go if they are a menu, carry a boilerplate phrase, or have
     marked or shouted words. Lines longer than ``NOTICE_CHARS`` go as a whole
     only if they are full of these, and otherwise lose the sentences that are.
     """
@@ -112,7 +119,8 @@ def good_lines(text: Column) -> Column:
         return F.when(left.rlike(f"[^{SPACE}]"), left)
 
     def cleaned(line: Column) -> Column:
-        sentences = line.rlike(ENDS_SENTENCE) | line.rlike(_three(f"[.!?][{SPACE}]"))
+        sentences = (line.rlike(ENDS_SENTENCE) | line.rlike(_three(f"(?:[.!?][{SPACE}]|[{OTHER_STOPS}])"))
+                     | line.rlike(WITHOUT_STOPS))
         return (F.when(~line.rlike(f"[^{SPACE}]"), line).when(~sentences, None).when(~suspect(line), line)
                 .when(~furniture(line), prose(line)))
 
@@ -120,7 +128,8 @@ def good_lines(text: Column) -> Column:
 
 
 def judge_documents(docs: DataFrame, text_col: str = "text", min_words: int = 50,
-                    max_repeated: float = 0.5, min_left: float = 0.5, prefix: str = "") -> DataFrame:
+                    max_repeated: float = 0.5, min_left: float = 0.5, prefix: str = "",
+                    characters_count: bool = False) -> DataFrame:
     """Clean every document's text and say whether to keep it; all columns stay.
 
     New columns, their names after ``prefix``: clean_text; n_words; word_chars
@@ -128,7 +137,9 @@ def judge_documents(docs: DataFrame, text_col: str = "text", min_words: int = 50
     an earlier line); n_repeat_words (words in three-word windows found more
     than once); base_failed (fewer than ``min_words`` words, or more than
     ``max_repeated`` of them repeated); kept (false if base_failed, or if less
-    than ``min_left`` of the words are left in good lines). A missing text
+    than ``min_left`` of the words are left in good lines). With
+    ``characters_count``, each character of a script without spaces counts as a
+    word where documents are judged, though not in the columns. A missing text
     counts as empty. Columns of ``docs`` with these names are replaced, so
     choose a prefix where they matter.
     """
@@ -136,6 +147,10 @@ def judge_documents(docs: DataFrame, text_col: str = "text", min_words: int = 50
     name = {c: prefix + c for c in ("clean_text", "words", "lines", "n_words", "word_chars", "n_symbols",
                                     "n_dup_lines", "n_repeat_words", "base_failed", "kept")}
     col = {k: F.col(f"`{v}`") for k, v in name.items()}
+
+    def unspaced(value: Column) -> Column:
+        return F.regexp_count(value, F.lit(UNSPACED)) if characters_count else F.lit(0)
+
     counted = (
         docs.withColumns({
             name["words"]: words_of(text),
@@ -147,8 +162,8 @@ def judge_documents(docs: DataFrame, text_col: str = "text", min_words: int = 50
             name["word_chars"]: F.length(F.array_join(col["words"], "")).cast("long"),
             name["n_dup_lines"]: (F.size(col["lines"]) - F.size(F.array_distinct(col["lines"]))).cast("long"),
             name["n_repeat_words"]: repeated_window_words(col["words"], 3)})
-        .withColumn(name["base_failed"], (col["n_words"] < min_words)
+        .withColumn(name["base_failed"], (col["n_words"] + unspaced(text) < min_words)
                     | (col["n_repeat_words"] > max_repeated * col["n_words"])))
-    left = F.size(words_of(col["clean_text"]))
-    return (counted.withColumn(name["kept"], ~col["base_failed"] & (left >= min_left * col["n_words"]))
+    left = F.size(words_of(col["clean_text"])) + unspaced(col["clean_text"])
+    return (counted.withColumn(name["kept"], ~col["base_failed"] & (left >= min_left * (col["n_words"] + unspaced(text))))
             .drop(name["words"], name["lines"]))
