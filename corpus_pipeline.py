@@ -28,7 +28,7 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 
 def clean_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject, and the bad lines of all others."""
-    judged = judge_documents(docs.select(*COLUMNS))
+    judged = judge_documents(docs.select(*COLUMNS), characters_count=True)
     return _with_text(judged.where("kept"), F.col("clean_text"))
 
 
@@ -38,8 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace every secret by a mark; all documents stay."""
-    found = docs.select(*COLUMNS, find_secrets("text", queries.token_ranks()).alias("found"))
+    """Replace every secret by a mark, but leave code and public digests; all documents stay."""
+    secrets = F.filter(find_secrets("text", queries.token_ranks()), lambda s: s["certain"])
+    found = docs.select(*COLUMNS, secrets.alias("found"))
     return _with_text(found, mask_spans("text", "found"))
 
 
