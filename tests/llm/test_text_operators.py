@@ -191,7 +191,7 @@ PROSE_OF_SCRIPTS = {
 
 def test_line_rules_keep_prose_of_all_scripts(spark):
     # a number in each word, as repeated words are another rule's matter
-    rows = [(name, "\n".join(line.replace(" ", f"{i} ") for i in range(12))) for name, line in PROSE_OF_SCRIPTS.items()]
+    rows = [(name, "\n".join(f"{i}{line}".replace(" ", f"{i} ") for i in range(12))) for name, line in PROSE_OF_SCRIPTS.items()]
     rows.append(("short", "这个村庄。"))
     judged = judge_documents(spark.createDataFrame(rows, "name string, text string"), characters_count=True)
     assert {r.name: (r.kept, r.clean_text == r.text) for r in judged.collect()} == {
