@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from widthwise.llm.components import component_labels
-from widthwise.llm.cross_polytope import nearest_vectors
+from widthwise.llm.cross_polytope import VectorBlock, along_axes, nearest_vectors
 from widthwise.llm.mixing import count_words, highest_quotients, mix_sources, taken_text
 from widthwise.llm.revisits import canonical_url, resolve_not_modified
 from widthwise.llm.simhash import close_fingerprints, first_of_each_group, near_duplicate_groups
@@ -112,7 +112,7 @@ def test_nearest_vectors_by_inner_product(spark):
     data = rng.normal(size=(300, 12)) * rng.uniform(0.2, 3, (300, 1))
     data[7] = data[3]
     rows = [(i, v.tolist()) for i, v in enumerate(data)] + [(900, None), (901, [0.0] * 12), (902, [float("nan")] * 12),
-                                                            (903, [None] * 12), (None, data[0].tolist())]
+                                                            (903, [None] * 12), (None, data[0].tolist()), (920, [9.0] * 5)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = nearest_vectors(df, F.col("vec_id") % 20 == 0, 5).collect()
     for q in range(0, 300, 20):
@@ -121,6 +121,26 @@ def test_nearest_vectors_by_inner_product(spark):
         assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == want
 
 
+def test_vector_search_finds_most_while_comparing_few(spark):
+    rng = np.random.default_rng(4)
+    data = rng.normal(size=(17_000, 64))
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    data[5000:5030] = data[4000]  # copies tie, and the smallest ids win
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_vectors(df, F.col("vec_id") % 200 == 0, 20).collect():
+        found.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
+    assert [found[4000][i] for i in range(1, 21)] == list(range(5000, 5020))
+    hits = [np.isin(list(found[q].values()), np.argsort(-(data @ data[q]))[:21]).mean() for q in found if q != 4000
+            and q != 5000]
+    assert len(found) == 85 and np.mean(hits) > 0.9
+
+    block = VectorBlock(np.arange(len(data)), data, 32, 0)
+    reaches = [along_axes(data[::200], t, 0) for t in range(32)]
+    compared = [len(block.candidates([r[i] for r in reaches], 21, 800)) for i in range(85)]
+    assert np.mean(compared) < 0.05 * len(data)
+
+
 def test_revisits_find_the_latest_earlier_response(spark):
     day = datetime.datetime(2026, 1, 1)
 

@@ -2,10 +2,11 @@
 
 Every table rotates the unit vectors by sign flips and fast Hadamard
 transforms and assigns each to the axis, with its sign, that is nearest. Near
-vectors tend to share it. A query looks into the buckets of its several nearest
-signed axes in each table, and what it finds there is ranked exactly. To rank
-by inner product and not by angle, vectors get one more dimension that makes
-them equally long; a query has 0 there.
+vectors tend to share it. A query looks into the buckets of its nearest signed
+axes in each table. What it finds there gains votes, the more the nearer the
+axis is, and the few vectors with the most votes over all tables are ranked
+exactly. To rank by inner product and not by angle, vectors get one more
+dimension that makes them equally long; a query has 0 there.
 
 The vectors are dealt into blocks of bounded size, each with tables of its own.
 Every query visits every block and brings back only its best of each, so no
@@ -21,31 +22,34 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_VECTORS = 16_384
+BLOCK_VECTORS = 32_768
+ROTATED_AT_ONCE = 2048
+QUERIES_AT_ONCE = 256
 TURNS = 3  # rounds of sign flips and transform that make a random-looking rotation
+PROBED = 8  # a query looks into one in so many buckets of each table
+CLOSE_VOTES = 0.75  # this share of the votes of the best is always worth a comparison
 
 
 def _hadamard(x: np.ndarray) -> np.ndarray:
-    """The normalised fast Hadamard transform of every row; the width is a power of two."""
-    rows, width = x.shape
+    """The normalised fast Hadamard transform of every column; the height is a power of two."""
+    height, columns = x.shape
     step = 1
-    while step < width:
-        pairs = x.reshape(rows, -1, 2, step)
-        x = np.concatenate([pairs[:, :, :1] + pairs[:, :, 1:], pairs[:, :, :1] - pairs[:, :, 1:]], axis=2)
+    while step < height:
+        pairs = x.reshape(-1, 2, step, columns)
+        x = np.stack([pairs[:, 0] + pairs[:, 1], pairs[:, 0] - pairs[:, 1]], axis=1)
         step *= 2
-    return x.reshape(rows, width) / np.sqrt(width)
+    return x.reshape(height, columns) / np.sqrt(height)
 
 
-def nearest_axes(vectors: np.ndarray, table: int, seed: int, probes: int) -> np.ndarray:
-    """The nearest signed axes of each row after the table's rotation, nearest first: 2 * axis + (1 if negative)."""
+def along_axes(vectors: np.ndarray, table: int, seed: int) -> np.ndarray:
+    """How far each row reaches along every signed axis, 2 * axis + (1 if negative), after the table's rotation."""
     width = 1 << max(vectors.shape[1] - 1, 1).bit_length()
-    signs = np.random.default_rng([seed, table]).choice([-1.0, 1.0], (TURNS, width))
-    x = np.zeros((len(vectors), width))
-    x[:, :vectors.shape[1]] = vectors
+    signs = np.random.default_rng([seed, table]).choice([-1.0, 1.0], (TURNS, width, 1))
+    x = np.zeros((width, len(vectors)))
+    x[:vectors.shape[1]] = vectors.T
     for flip in signs:
         x = _hadamard(x * flip)
-    both = np.stack([x, -x], axis=2).reshape(len(x), -1)
-    return np.argsort(-both, axis=1, kind="stable")[:, :probes]
+    return np.stack([x, -x], axis=1).reshape(2 * width, -1).T
 
 
 def _usable(vector: Column) -> Column:
@@ -54,7 +58,7 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
-class _Block:
+class VectorBlock:
     """The hash tables of one block of vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, tables: int, seed: int):
@@ -66,24 +70,38 @@ class _Block:
         unit = np.column_stack([vectors / longest, rest]) if self.uneven else vectors / longest
         self.buckets = []
         for table in range(tables):
-            axis = nearest_axes(unit, table, seed, 1)[:, 0]
+            axis = np.concatenate([along_axes(unit[i:i + ROTATED_AT_ONCE], table, seed).argmax(axis=1)
+                                   for i in range(0, len(unit), ROTATED_AT_ONCE)])
             order = np.argsort(axis, kind="stable")
             self.buckets.append((order, np.searchsorted(axis[order], np.arange(4 * unit.shape[1] + 1))))
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, count: int, probes: int, min_candidates: int):
+    def _votes(self, reaches: list[np.ndarray]) -> np.ndarray:
+        """The votes of every vector of the block for a query that reaches so far along each table's axes."""
+        found, weights = [], []
+        for (order, starts), reach in zip(self.buckets, reaches):
+            probed = np.argpartition(-reach, len(reach) // PROBED)[:len(reach) // PROBED]
+            found += [order[starts[a]:starts[a + 1]] for a in probed]
+            weights.append(np.repeat(reach[probed], starts[probed + 1] - starts[probed]))
+        return np.bincount(np.concatenate(found), np.concatenate(weights), len(self.ids))
+
+    def candidates(self, reaches: list[np.ndarray], count: int, min_candidates: int) -> np.ndarray:
+        """The vectors worth an exact comparison; those with equal votes are taken or left together."""
+        if len(self.ids) <= max(count, min_candidates):
+            return np.arange(len(self.ids))
+        votes = self._votes(reaches)
+        last, best = len(votes) - min_candidates, len(votes) - count
+        ranked = np.partition(votes, (last, best))
+        return np.flatnonzero(votes >= min(ranked[last], CLOSE_VOTES * ranked[best]))
+
+    def search(self, ids: np.ndarray, queries: np.ndarray, count: int, min_candidates: int):
         """Parallel lists of query id, vector id and inner product: the best of the block for each query."""
         unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         if self.uneven:
             unit = np.column_stack([unit, np.zeros(len(unit))])
-        axes = [nearest_axes(unit, t, self.seed, None) for t in range(self.tables)]
+        reaches = [along_axes(unit, t, self.seed) for t in range(self.tables)]
         found = []
         for i, query in enumerate(queries):
-            near = []
-            for (order, starts), nearest in zip(self.buckets, axes):
-                sizes = starts[nearest[i] + 1] - starts[nearest[i]]
-                enough = max(probes, int(np.searchsorted(np.cumsum(sizes), min_candidates)) + 1)
-                near += [order[starts[a]:starts[a + 1]] for a in nearest[i, :enough]]
-            near = np.unique(np.concatenate(near))
+            near = self.candidates([reach[i] for reach in reaches], count + 1, min_candidates)
             near = near[self.ids[near] != ids[i]]
             scores = (self.vectors[near] * query).sum(axis=1)  # row by row, so equal vectors tie exactly
             if len(near) > count:
@@ -94,23 +112,28 @@ class _Block:
         return [np.concatenate(part) for part in zip(*found)]
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, count: int, tables: int = 8, probes: int = 10,
-                    min_candidates: int = 1000, seed: int = 0, id_col: str = "vec_id",
+def nearest_vectors(vectors: DataFrame, is_query: Column, count: int, tables: int = 32,
+                    min_candidates: int = 800, seed: int = 0, id_col: str = "vec_id",
                     vector_col: str = "embedding") -> DataFrame:
     """The ``count`` nearest other vectors found for each query: (query_id, rank, vec_id, score).
 
     score is the inner product in double precision; ties go to the smaller id.
-    In each table of a block, a query probes ``probes`` buckets, and more until
-    they hold ``min_candidates`` vectors; a small collection is so searched
-    whole. Vectors that are missing, zero, or have a missing or infinite part
-    take no part, nor do rows without an id. All others must have one length.
+    In each block a query is compared with the ``min_candidates`` vectors that
+    have the most votes, and with all others that come near the best in votes,
+    so a large group of close vectors is compared whole, as is a small
+    collection. Vectors that are missing, zero, or have a missing or infinite part
+    take no part, nor do rows without an id, nor vectors of another length than
+    most have.
     Rows with one id count as one vector, the first in order.
     """
     rows = (vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"),
                            F.coalesce(is_query, F.lit(False)).alias("query"))
             .where(F.col("id").isNotNull() & _usable(F.col("v")))
             .groupBy("id").agg(F.min("v").alias("v"), F.max("query").alias("query")))
-    blocks = vectors.count() // BLOCK_VECTORS + 1
+    sizes = rows.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    length, total = sizes or (0, 0)
+    rows = rows.where(F.size("v") == length)
+    blocks = total // BLOCK_VECTORS + 1
     own = rows.select(F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(blocks)).cast("int").alias("block"),
                       F.lit(False).alias("asks"), "id", "v")
     asked = rows.where("query").select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
@@ -134,10 +157,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int, tables: in
                     waiting.append((ids[a:b], parts[a:b]))
                     continue
                 if block is None and waiting:
-                    block = _Block(*map(np.concatenate, zip(*waiting)), tables, seed)
-                if block is not None:
+                    block = VectorBlock(*map(np.concatenate, zip(*waiting)), tables, seed)
+                for i in range(a, b if block else a, QUERIES_AT_ONCE):
+                    until = min(i + QUERIES_AT_ONCE, b)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(x) for x in block.search(ids[a:b], parts[a:b], count, probes, min_candidates)],
+                        [pa.array(x) for x in block.search(ids[i:until], parts[i:until], count, min_candidates)],
                         ["query_id", "vec_id", "score"])
 
     best = (own.union(asked).repartition("block").sortWithinPartitions("block", "asks")
