@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import os
+import random
 import re
 import time
 
@@ -259,6 +260,22 @@ def test_short_repeats_go_as_lines_and_within_passages(spark):
                    3: ("It starts here. It ends.\n", 4), 4: (rows[3][1], 0), 5: ("开头不同的一句话在这里。", 1)}
 
 
+def test_repeated_lines_equal_a_reading_in_order(spark):
+    """One line stands in every text, often more than once, so its places are spread over many tasks."""
+    rng = random.Random(8)
+    pool = ["the same line stands in all of these texts", "", *[f"line {rng.randrange(40)} of some" for _ in range(60)]]
+    rows = [(i, "\n".join([pool[0]] * rng.randrange(1, 9) + rng.choices(pool, k=12))) for i in range(300)]
+    rows[50:50] = [(400, None), (401, "")]
+    seen, want = set(), {}
+    for i, text in sorted(rows):
+        lines = (text or "").split("\n")
+        want[i] = None if text is None else "\n".join("" if line in seen or line in lines[:n] else line
+                                                      for n, line in enumerate(lines))
+        seen.update(lines)
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert {r.doc_id: r.text for r in remove_repeated_units(df).collect()} == want
+
+
 def test_histogram_answers_every_limit(spark):
     lengths = [5, 0, 7, 7, None, 12]
     full = [n or 0 for n in lengths]
