@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime
 import random
+import re
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -13,7 +15,7 @@ from widthwise.llm.components import component_labels
 from widthwise.llm.cross_polytope import VectorBlock, along_axes, nearest_vectors
 from widthwise.llm.mixing import count_words, highest_quotients, mix_sources, taken_text
 from widthwise.llm.revisits import canonical_url, resolve_not_modified
-from widthwise.llm.simhash import close_fingerprints, first_of_each_group, near_duplicate_groups
+from widthwise.llm.simhash import close_fingerprints, fingerprint, first_of_each_group, near_duplicate_groups
 
 
 def _components(links, nodes):
@@ -63,6 +65,24 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicate_groups(docs.limit(0), 3, 2).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    first, second, third = (" ".join(f"{x}{i}" for i in range(300)) for x in "abc")
+    rows = [(1, first), (7, first), (7, second), (7, second), (None, third), (None, third + " end"), (None, second)]
+    kept = first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"), 3, 4).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "c"), (1, "a"), (7, "b")]
+
+
+def test_fingerprints_equal_a_count_of_bits(spark):
+    texts = ["Ab c\u00a0d E\tf g", "one two", "x", " \n", None, "É é x y É é x", " ".join("the cat sat".split() * 50)]
+    for text, value in spark.createDataFrame([(t,) for t in texts], "text string").select(
+            "text", fingerprint("text", 3)).collect():
+        words = re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        runs = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxhash.xxh64_intdigest(r.encode(), 42) for r in runs]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert value % 2**64 == want
+
+
 def test_highest_quotients_are_fair():
     shares = np.array([53.0, 24.0, 23.0, 0.0])
     for seats in (0, 1, 7, 100):

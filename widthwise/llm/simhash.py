@@ -178,6 +178,23 @@ def close_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     return spread.mapInArrow(lambda batches: _linked(batches, masks, max_bits), "a long, b long").distinct()
 
 
+def _groups(docs: DataFrame, shingle_words: int, max_bits: int,
+            id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of every row, and the group and its first row for every different fingerprint.
+
+    Rows are told apart by id and a digest of the text; those without an id come last.
+    """
+    work_root(docs.sparkSession)
+    # written once, as hashing the texts is the dear part and the result is read three times
+    prints = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"),
+                         fingerprint(text_col, shingle_words).alias("fingerprint")).checkpoint()
+    row = F.struct(F.col("id").isNull().alias("no_id"), "id", "digest")
+    firsts = prints.groupBy("fingerprint").agg(F.min(row).alias("first"))
+    labels = component_labels(close_fingerprints(firsts.select("fingerprint"), max_bits))
+    return prints, (firsts.join(labels, firsts.fingerprint == labels.node, "left")
+                    .select("fingerprint", "first", F.coalesce("label", "fingerprint").alias("group")))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The near-duplicate group of every document: (id, fingerprint, component_id).
@@ -188,33 +205,28 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int,
     without words have fingerprint 0 and are linked like any other. Repeated
     rows each stay, and other columns of ``docs`` are left out.
     """
-    work_root(docs.sparkSession)
-    # written once, as hashing the texts is the dear part and the result is read three times
-    prints = docs.select(F.col(id_col), fingerprint(text_col, shingle_words).alias("fingerprint")).checkpoint()
-    firsts = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first"))
-    labels = component_labels(close_fingerprints(firsts.select("fingerprint"), max_bits))
-    grouped = firsts.join(labels, firsts.fingerprint == labels.node, "left")
-    group = F.coalesce("label", "fingerprint")
-    reachable = grouped.groupBy(group.alias("group")).agg(F.min("first").alias("component_id"))
-    named = (grouped.select(F.col("fingerprint"), group.alias("group")).join(reachable, "group")
-             .select("fingerprint", "component_id"))
-    return prints.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
+    prints, grouped = _groups(docs, shingle_words, max_bits, id_col, text_col)
+    reachable = grouped.groupBy("group").agg(F.min("first").alias("first"))
+    named = (grouped.select("fingerprint", "group").join(reachable, "group")
+             .select("fingerprint", F.col("first.id").alias("component_id")))
+    return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int, max_bits: int,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without their near duplicates, all columns kept.
 
-    The document with the smallest id of each group stays. Rows without an id
-    can't be told apart by it: they stay, once for each text. Of repeated rows
-    with one id, the first by text stays.
+    One row of each group stays, the one with the smallest id. Rows are told
+    apart by id and text, so different texts that share an id both stay. A row
+    without an id stays only where its group has no id at all. Of rows equal in
+    id and text, one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
-    later = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("later_id")).distinct()
-    kept = docs.join(later, docs[id_col] == later.later_id, "left_anti")
+    grouped = _groups(docs, shingle_words, max_bits, id_col, text_col)[1]
+    stays = grouped.groupBy("group").agg(F.min("first").alias("stays")).select("stays.id", "stays.digest")
+    kept = docs.join(stays, docs[id_col].eqNullSafe(stays.id) & (F.xxhash64(docs[text_col]) == stays.digest),
+                     "left_semi")
     order = "row_in_id"
     while order in docs.columns:
         order += "_"
-    same = F.struct(F.col(id_col), F.when(F.col(id_col).isNull(), F.xxhash64(text_col)))
-    return (kept.withColumn(order, F.row_number().over(Window.partitionBy(same).orderBy(text_col)))
-            .where(F.col(order) == 1).drop(order))
+    same = Window.partitionBy(id_col, F.xxhash64(text_col)).orderBy(id_col)
+    return kept.withColumn(order, F.row_number().over(same)).where(F.col(order) == 1).drop(order)
