@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from widthwise.llm.secrets import mask_spans
 
-PARTS = 64  # one bit of a long for each
+COMMON = 1000
 LINE = re.compile(r"[^\n]+")
 SENTENCE_END = re.compile(r"[.!?…。！？]+[\"'”’»)\]]*(?=\s)|[。！？]+[\"'”’»)\]」』）]*")
 # Thai to Khmer, kana and Han: written without spaces between words.
@@ -107,15 +107,18 @@ def remove_repeated_units(docs: DataFrame, min_words: int = 6, rank: Column | No
                      F.explode(text_units(text_col, min_words)).alias("unit"))
              .select(F.struct("rank", "id", F.col("unit.start").alias("start")).alias("place"),
                      F.col("unit.end").alias("end"), F.col("unit.digest").alias("digest")))
-    # A common line stands in too many places for one task. They are dealt to parts, and the line's first place is
-    # copied to each part that has any; for a rare line these are no more than its places.
-    units = units.withColumn("part", F.pmod(F.xxhash64("place.id", "place.start"), F.lit(PARTS)).cast("int"))
-    firsts = (units.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last"),
-                                          F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts"))
-              .where(F.col("first") != F.col("last"))
-              .select("digest", "first", F.explode(F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.getbit(
-                  "parts", i) == 1)).alias("part")))
-    repeats = (units.join(firsts, ["digest", "part"]).where(F.col("place") != F.col("first"))
+    units = units.where(F.col("digest").isNotNull())  # stated, so that Spark sees one plan in both uses of firsts
+    firsts = units.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("places")).where("places > 1")
+    # All places of one digest meet in one task, so the most common ones are looked up without a shuffle. Each of the
+    # others has less than one in COMMON of all places.
+    common = F.broadcast(firsts.orderBy(F.desc("places")).limit(COMMON)
+                         .select(F.col("digest").alias("common_digest"), F.col("first").alias("common_first")))
+    spread = F.when(F.col("common_digest").isNull(), F.col("digest")).otherwise(  # longer than any digest
+        F.concat("digest", F.xxhash64("place.id", "place.start").cast("string").cast("binary")))
+    found = (units.join(common, F.col("digest") == F.col("common_digest"), "left")
+             .select("place", "end", "common_first", spread.alias("digest"))
+             .join(firsts, "digest", "left").withColumn("first", F.coalesce("common_first", "first")))
+    repeats = (found.where(F.col("place") != F.col("first"))
                .groupBy(F.col("place.id").alias("unit_id"))
                .agg(F.sort_array(F.collect_set(F.struct("place.start", "end", F.col("first.id").alias("first_id"))))
                     .alias("removed"))
