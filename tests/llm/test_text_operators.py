@@ -260,8 +260,11 @@ def test_short_repeats_go_as_lines_and_within_passages(spark):
                    3: ("It starts here. It ends.\n", 4), 4: (rows[3][1], 0), 5: ("开头不同的一句话在这里。", 1)}
 
 
-def test_repeated_lines_equal_a_reading_in_order(spark):
-    """One line stands in every text, often more than once, so its places are spread over many tasks."""
+@pytest.mark.parametrize("many", [2, 10_000])
+def test_repeated_lines_equal_a_reading_in_order(spark, monkeypatch, many):
+    """Whether or not the most common lines are looked up apart from the others."""
+    monkeypatch.setattr("widthwise.llm.repeated_lines.MANY_PLACES", many)
+    monkeypatch.setattr("widthwise.llm.repeated_lines.COMMON", 9)
     rng = random.Random(8)
     pool = ["the same line stands in all of these texts", "", *[f"line {rng.randrange(40)} of some" for _ in range(60)]]
     rows = [(i, "\n".join([pool[0]] * rng.randrange(1, 9) + rng.choices(pool, k=12))) for i in range(300)]

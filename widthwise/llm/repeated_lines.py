@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from widthwise.llm.secrets import mask_spans
 
 COMMON = 1000
+MANY_PLACES = 10_000
 LINE = re.compile(r"[^\n]+")
 SENTENCE_END = re.compile(r"[.!?…。！？]+[\"'”’»)\]]*(?=\s)|[。！？]+[\"'”’»)\]」』）]*")
 # Thai to Khmer, kana and Han: written without spaces between words.
@@ -110,8 +111,8 @@ def remove_repeated_units(docs: DataFrame, min_words: int = 6, rank: Column | No
     units = units.where(F.col("digest").isNotNull())  # stated, so that Spark sees one plan in both uses of firsts
     firsts = units.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("places")).where("places > 1")
     # All places of one digest meet in one task, so the most common ones are looked up without a shuffle. Each of the
-    # others has less than one in COMMON of all places.
-    common = F.broadcast(firsts.orderBy(F.desc("places")).limit(COMMON)
+    # others has few places, or less than one in COMMON of all.
+    common = F.broadcast(firsts.where(F.col("places") >= MANY_PLACES).orderBy(F.desc("places")).limit(COMMON)
                          .select(F.col("digest").alias("common_digest"), F.col("first").alias("common_first")))
     spread = F.when(F.col("common_digest").isNull(), F.col("digest")).otherwise(  # longer than any digest
         F.concat("digest", F.xxhash64("place.id", "place.start").cast("string").cast("binary")))
