@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from widthwise.plans import order_files
+from widthwise.plans import exports, order_files
 from widthwise.session import extract_path, new_work_dir
 from widthwise.sources import extract, files
 
 PARTS = 5
 LAYOUTS = [("orders_ext", '[{"name":"o_orderkey","length":6,"type":"num"}]'),
-           ("lineitem_ext", '[{"name":"l_orderkey","length":6,"type":"num"},{"name":"l_linenumber","length":2,"type":"num"}]')]
+           ("lineitem_ext", '[{"name":"l_orderkey","length":6,"type":"num"},{"name":"l_linenumber","length":2,"type":"num"}]'),
+           ("50%/a=b", '[{"name":"id","length":6,"type":"num"}]')]
 
 
 @pytest.fixture()
@@ -90,3 +92,14 @@ def test_storage_that_joins_files_does_it_without_tasks(spark):
         conf.unset("fs.file.impl")
         conf.unset("fs.file.impl.disable.cache")
     assert spark.read.text(f"{folder}/whole").select(F.col("value")).first()[0] == "ab"
+
+
+def test_layout_extracts_are_written_without_sorting_all_records(spark, tables, monkeypatch):
+    def sorts(*_):
+        raise AssertionError("a partitioned write sorts all records")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorts)
+    records = exports.export_all_layouts(spark, tables)
+    written = spark.read.text(extract_path(spark, "layouts")).select("layout_name", "value")
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, records.select("layout_name", "record").collect()))
+    assert written.where("layout_name = '50%/a=b'").count() == 1000
