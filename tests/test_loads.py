@@ -71,3 +71,10 @@ def test_rerun_changes_nothing(spark, small):
     store = loads.load(spark, path, accounts, batches, rows)
     assert store.latest().number == first
     assert rows_of(store.read()) == before
+
+
+def test_load_steps_are_kept_as_parquet(spark):
+    rows = spark.createDataFrame([(1, None, ["id"]), (2, "b", [])], "id long, name string, bad array<string>")
+    kept = loads.checkpointer(spark)(rows)
+    assert kept.inputFiles() and all(name.endswith(".parquet") for name in kept.inputFiles())
+    assert sorted(kept.collect()) == sorted(rows.collect())

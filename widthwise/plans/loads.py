@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from widthwise.operators import conform
 from widthwise.operators.upsert import (ACCEPTED, INSERT, UPSERT, apply_batches,
                                         apply_order, latest_per_key)
-from widthwise.session import new_work_dir, work_root
+from widthwise.session import new_work_dir
 from widthwise.sources.store import VersionedTable
 from widthwise.sources.tables import ACCOUNTS, read_table
 
@@ -32,8 +32,13 @@ REPORT_COLUMNS = ("batch_id", "received_at", "apply_order", "load_mode", "status
 
 
 def checkpointer(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
-    work_root(spark)
-    return lambda df: df.checkpoint(eager=True)
+    """Writes a table down and reads it back. Parquet takes a fraction of the space of Spark's own checkpoints."""
+    def written(df: DataFrame) -> DataFrame:
+        path = new_work_dir(spark, "load-step")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    return written
 
 
 def create_if_absent(store: VersionedTable, initial: DataFrame) -> bool:
