@@ -35,6 +35,14 @@ def tables(spark):
         "lineitem": ids.selectExpr("id as l_orderkey", "explode(array(2, 1)) as l_linenumber"),
         "events": ids.selectExpr("id as event_id"),
         "layouts": spark.createDataFrame(LAYOUTS, "layout_name string, spec string"),
+        "account_profiles": ids.selectExpr(
+            "id as account_id", "named_struct('email', 'a@b.example') as contact",
+            "named_struct('city', 'Rome', 'postal', named_struct('code', '00100')) as address",
+            "date'2026-01-01' as opened_on", "true as active", "cast(1 as decimal(12,2)) as credit_limit"),
+        "load_batches": spark.sql("""select 1L as batch_id, timestamp'2026-01-01' as received_at, 's' as source,
+            'upsert' as load_mode, 'ID,NAME,STATE,BALANCE' as column_list, 'f' as file_name"""),
+        "batch_rows": spark.sql("""select 1L as batch_id, 1 as seq, '7' as id_text, 'new name' as name, 'NY' as state,
+            '1.00' as balance_text, timestamp'2026-01-01' as changed_at"""),
     }
     for name, rows in made.items():
         rows.write.parquet(f"{root}/{name}.parquet")
@@ -64,6 +72,14 @@ def test_order_file_is_written_by_several_tasks(spark, tables, uncut, parts_writ
     assert lines[-1] == f"T{1000:012}{2000:012}{499500:012}"
 
 
+@pytest.mark.parametrize("job", [
+    exports.export_ordered_extract,
+])
+def test_extract_is_written_by_several_tasks(spark, tables, uncut, parts_written, job):
+    job(spark, tables)
+    assert parts_written and min(parts_written) > 1
+
+
 def test_more_parts_than_five_digits_count_stay_in_order(spark):
     folder = new_work_dir(spark, "parts")
     for number in (99_999, 100_000, 2):
