@@ -76,6 +76,7 @@ def test_order_file_is_written_by_several_tasks(spark, tables, uncut, parts_writ
     exports.export_ordered_extract,
     exports.extract_preview,
     exports.extract_readback,
+    exports.export_account_profiles,
 ])
 def test_extract_is_written_by_several_tasks(spark, tables, uncut, parts_written, job):
     job(spark, tables)
