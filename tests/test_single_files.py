@@ -77,6 +77,7 @@ def test_order_file_is_written_by_several_tasks(spark, tables, uncut, parts_writ
     exports.extract_preview,
     exports.extract_readback,
     exports.export_account_profiles,
+    exports.extract_delta,
 ])
 def test_extract_is_written_by_several_tasks(spark, tables, uncut, parts_written, job):
     job(spark, tables)
