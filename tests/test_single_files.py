@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from widthwise.plans import exports, order_files
+from widthwise.plans import exports, order_files, reconciliation
 from widthwise.session import extract_path, new_work_dir
 from widthwise.sources import extract, files
 
@@ -78,6 +78,7 @@ def test_order_file_is_written_by_several_tasks(spark, tables, uncut, parts_writ
     exports.extract_readback,
     exports.export_account_profiles,
     exports.extract_delta,
+    reconciliation.extract_reconcile,
 ])
 def test_extract_is_written_by_several_tasks(spark, tables, uncut, parts_written, job):
     job(spark, tables)
