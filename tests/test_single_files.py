@@ -79,6 +79,7 @@ def test_order_file_is_written_by_several_tasks(spark, tables, uncut, parts_writ
     exports.export_account_profiles,
     exports.extract_delta,
     reconciliation.extract_reconcile,
+    exports.load_then_export,
 ])
 def test_extract_is_written_by_several_tasks(spark, tables, uncut, parts_written, job):
     job(spark, tables)
