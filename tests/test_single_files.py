@@ -80,6 +80,7 @@ def test_order_file_is_written_by_several_tasks(spark, tables, uncut, parts_writ
     exports.extract_delta,
     reconciliation.extract_reconcile,
     exports.load_then_export,
+    exports.single_file_output,
 ])
 def test_extract_is_written_by_several_tasks(spark, tables, uncut, parts_written, job):
     job(spark, tables)
