@@ -82,6 +82,7 @@ def test_order_file_is_written_by_several_tasks(spark, tables, uncut, parts_writ
     exports.load_then_export,
     exports.single_file_output,
     exports.export_job,
+    exports.extract_listing,
 ])
 def test_extract_is_written_by_several_tasks(spark, tables, uncut, parts_written, job):
     job(spark, tables)
