@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from widthwise.plans import exports, order_files, reconciliation
+from widthwise.plans import exports, imports, order_files, reconciliation
 from widthwise.session import extract_path, new_work_dir
 from widthwise.sources import extract, files
 
@@ -83,6 +83,7 @@ def test_order_file_is_written_by_several_tasks(spark, tables, uncut, parts_writ
     exports.single_file_output,
     exports.export_job,
     exports.extract_listing,
+    imports.import_extract,
 ])
 def test_extract_is_written_by_several_tasks(spark, tables, uncut, parts_written, job):
     job(spark, tables)
