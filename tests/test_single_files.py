@@ -84,6 +84,7 @@ def test_order_file_is_written_by_several_tasks(spark, tables, uncut, parts_writ
     exports.export_job,
     exports.extract_listing,
     imports.import_extract,
+    exports.text_sink_overwrite,
 ])
 def test_extract_is_written_by_several_tasks(spark, tables, uncut, parts_written, job):
     job(spark, tables)
