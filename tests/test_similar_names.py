@@ -6,9 +6,12 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from widthwise.operators.similar_names import rarest_pieces, similar_pairs
+from widthwise.plans import matches
 from widthwise.plans.matches import account_matches
+from widthwise.sources.tables import read_table
 
 
 def distance(a: str, b: str) -> int:
@@ -58,3 +61,16 @@ def test_account_matches(spark, request, tables):
         counts[key] = counts.get(key, 0) + 1
     got = {tuple(r) for r in account_matches(spark, root).collect()}
     assert got == {(a, b, d, counts[a], counts[b]) for a, b, d in all_pairs(counts)}
+
+
+def test_names_are_counted_once(spark, small, monkeypatch):
+    taken = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        taken.add(1)
+        return name
+
+    monkeypatch.setattr(matches, "read_table", lambda *table: read_table(*table).select(counted("name").alias("name")))
+    account_matches(spark, small).collect()
+    assert taken.value == read_table(spark, small, "accounts").count()
