@@ -130,3 +130,14 @@ def test_layout_extracts_are_written_without_sorting_all_records(spark, tables,
     written = spark.read.text(extract_path(spark, "layouts")).select("layout_name", "value")
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, records.select("layout_name", "record").collect()))
     assert written.where("layout_name = '50%/a=b'").count() == 1000
+
+
+def test_numbering_lines_does_not_shuffle_them(spark):
+    path = new_work_dir(spark, "numbered")
+    extract.write_extract(spark.range(9).selectExpr("cast(id as string) as record"), path, single_file=True)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for extracts of many splits
+    try:
+        lines = extract.read_numbered_lines(spark, path)
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
