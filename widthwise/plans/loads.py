@@ -35,7 +35,7 @@ def checkpointer(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
     """Writes a table down and reads it back. Parquet takes a fraction of the space of Spark's own checkpoints."""
     def written(df: DataFrame) -> DataFrame:
         path = new_work_dir(spark, "load-step")
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
     return written

@@ -49,7 +49,7 @@ def _open_lines(spark: SparkSession, store: VersionedTable, pending: DataFrame,
         if earlier is not None:
             lines = spark.read.schema(lines.schema).parquet(earlier).unionByName(lines)
         (lines.join(pending.select("batch_id"), "batch_id", "left_semi").select(*lines.columns)
-         .write.parquet(f"{store.root}/open-lines/{epoch:012d}/{uuid.uuid4().hex}"))
+         .write.option("compression", "zstd").parquet(f"{store.root}/open-lines/{epoch:012d}/{uuid.uuid4().hex}"))
     return spark.read.schema(lines.schema).parquet(written(epoch))
 
 
@@ -71,7 +71,7 @@ def apply_micro_batch(spark: SparkSession, store: VersionedTable, load_batches:
                       lines: DataFrame, epoch: int) -> None:
     """Keep one micro-batch of lines and apply the batches that are ready."""
     pending = pending_batches(store, load_batches)
-    open_lines = _open_lines(spark, store, pending, lines, epoch)
+    open_lines = _open_lines(spark, store, pending, lines.select(*conform.RAW_COLUMNS), epoch)
     run_load(spark, store, ready_batches(pending, open_lines), open_lines)
 
 
